@@ -153,3 +153,39 @@ def scores(train: DataFrame, test: DataFrame, profile: Profile) -> DataFrame:
 def predictions(train: DataFrame, test: DataFrame, profile: Profile) -> DataFrame:
     """(doc_id, label, prediction, correct) for every review of ``test``."""
     return scoring.predict(scores(train, test, profile))
+
+
+# ---------------------------------------------------------------- stored model
+
+MODEL_TERMS = "terms"
+MODEL_CLASSES = "classes"
+
+
+def save_model(train: DataFrame, path: str, profile: Profile = STANDARD) -> None:
+    """Train once and store the model as two Parquet tables under ``path``:
+    ``terms`` (label, term, n, p, log_p) and ``classes`` (label_class, bias,
+    default_w, profile)."""
+    weights_source = term_likelihoods(train, profile)
+    _, classes = model_tables(train, profile)
+    weights_source.write.mode("overwrite").parquet(f"{path}/{MODEL_TERMS}")
+    classes.withColumn("profile", F.lit(profile.name)).write.mode("overwrite").parquet(f"{path}/{MODEL_CLASSES}")
+
+
+def load_model(spark, path: str) -> tuple[DataFrame, DataFrame, Profile]:
+    """(weights, classes, profile) read back from a stored model."""
+    classes = spark.read.parquet(f"{path}/{MODEL_CLASSES}")
+    name = classes.select("profile").first()[0]
+    terms = spark.read.parquet(f"{path}/{MODEL_TERMS}")
+    weights = terms.filter(F.col("term").isNotNull()).select(
+        F.col("label").alias("label_class"), "term", F.col("log_p").alias("w")
+    )
+    return weights, classes.drop("profile"), PROFILES[name]
+
+
+def score_stored(spark, path: str, docs: DataFrame) -> DataFrame:
+    """Scores of ``docs`` from a stored model alone, with the prediction
+    repeated on every class row of a review."""
+    weights, classes, profile = load_model(spark, path)
+    scored = score_with_tables(docs, weights, classes, profile)
+    best = scoring.predict(scored).select("doc_id", "prediction")
+    return scored.join(best, "doc_id").select("doc_id", "label_class", "score", "prediction")

@@ -1,0 +1,2 @@
+"""DuckDB statements of what the checkable queries return."""
+ORACLE_SQL: dict[str, str] = {}
