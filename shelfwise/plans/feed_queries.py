@@ -78,3 +78,34 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The users table as it stood at ``as_of``."""
     return U.users_as_of(S.users(spark, data_dir), S.feed_lines(spark, data_dir), as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a view named feed_lines, for the queries that need
+# no field parsing (parsed queries are checked against a line-by-line parser
+# in the tests instead).
+
+DROP_MARKER_LINES_SQL = """
+SELECT line_id, feed, line FROM feed_lines
+WHERE NOT contains(line, CASE feed WHEN 'books' THEN 'ISBN' ELSE 'User-ID' END)"""
+
+LATE_FILES_SQL = """
+WITH f AS (SELECT file_name, min(feed) AS feed, min(exported_at) AS exported_at, min(landed_at) AS landed_at
+           FROM feed_lines GROUP BY file_name)
+SELECT a.file_name, a.feed, a.exported_at, a.landed_at, count(*) AS n_overtaken
+FROM f a JOIN f b ON a.feed = b.feed AND b.exported_at > a.exported_at AND b.landed_at < a.landed_at
+GROUP BY a.file_name, a.feed, a.exported_at, a.landed_at"""
+
+REDELIVERED_FILES_SQL = """
+WITH d AS (SELECT file_name, min(feed) AS feed, count(DISTINCT landed_at) AS n,
+                  min(landed_at) AS first_at, max(landed_at) AS last_at
+           FROM feed_lines GROUP BY file_name HAVING count(DISTINCT landed_at) >= 2),
+     p AS (SELECT l.file_name, l.line_no, l.line, count(DISTINCT l.landed_at) AS k
+           FROM feed_lines l JOIN d ON l.file_name = d.file_name GROUP BY l.file_name, l.line_no, l.line),
+     fl AS (SELECT l.file_name, count(*) AS n_lines
+            FROM feed_lines l JOIN d ON l.file_name = d.file_name AND l.landed_at = d.first_at
+            GROUP BY l.file_name)
+SELECT d.file_name, d.feed, d.n AS n_deliveries, d.first_at AS first_landed_at, d.last_at AS last_landed_at,
+       fl.n_lines, bool_and(p.k = d.n) AS identical
+FROM d JOIN p ON p.file_name = d.file_name JOIN fl ON fl.file_name = d.file_name
+GROUP BY d.file_name, d.feed, d.n, d.first_at, d.last_at, fl.n_lines"""

@@ -140,3 +140,151 @@ def approx_top_books(spark: SparkSession, data_dir: str, min_share: float = 0.01
 def sample_ratings_by_rating(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """1% of implicit and 10% of each explicit rating value, per row at random."""
     return A.sample_ratings_by_rating(S.ratings(spark, data_dir), seed=seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the queries above return, over views named
+# ratings, users and books. Tests compare each query with its statement.
+
+RATING_COUNT_SQL = "SELECT count(*) AS n_ratings FROM ratings"
+
+RATING_HISTOGRAM_SQL = "SELECT book_rating, count(*) AS n_ratings FROM ratings GROUP BY book_rating"
+
+IMPLICIT_EXPLICIT_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE book_rating = 0) AS n_implicit,
+       count(*) FILTER (WHERE book_rating <> 0) AS n_explicit
+FROM ratings"""
+
+RATINGS_WITH_LOCATION_SQL = """
+SELECT r.user_id, r.isbn, r.book_rating, u.location
+FROM ratings r JOIN users u ON r.user_id = u.user_id"""
+
+RATINGS_WITH_AUTHOR_SQL = """
+SELECT r.user_id, r.isbn, r.book_rating, b.book_author
+FROM ratings r JOIN books b ON r.isbn = b.isbn"""
+
+AVG_RATING_BY_LOCATION_SQL = """
+SELECT u.location, count(*) AS n_ratings, avg(r.book_rating) AS avg_rating
+FROM ratings r JOIN users u ON r.user_id = u.user_id
+GROUP BY u.location"""
+
+EXPLICIT_AVG_BY_LOCATION_SQL = """
+SELECT u.location, count(*) AS n_explicit, avg(r.book_rating) AS avg_explicit
+FROM ratings r JOIN users u ON r.user_id = u.user_id
+WHERE r.book_rating <> 0
+GROUP BY u.location"""
+
+RATING_HISTOGRAM_BY_LOCATION_SQL = """
+SELECT u.location, r.book_rating, count(*) AS n_ratings
+FROM ratings r JOIN users u ON r.user_id = u.user_id
+GROUP BY u.location, r.book_rating"""
+
+TOP_LOCATIONS_SQL = """
+WITH s AS (
+  SELECT u.location, count(*) AS n_ratings, avg(r.book_rating) AS avg_rating
+  FROM ratings r JOIN users u ON r.user_id = u.user_id
+  GROUP BY u.location)
+SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, location) AS INTEGER) AS rank,
+       location, n_ratings, avg_rating
+FROM s QUALIFY rank <= 1"""
+
+RATINGS_PER_USER_SQL = "SELECT user_id, count(*) AS n_ratings FROM ratings GROUP BY user_id"
+
+RATINGS_PER_BOOK_SQL = """
+SELECT isbn, count(*) AS n_ratings, count(*) FILTER (WHERE book_rating <> 0) AS n_explicit
+FROM ratings GROUP BY isbn"""
+
+RATINGS_PER_AUTHOR_SQL = """
+SELECT b.book_author, count(*) AS n_ratings
+FROM ratings r JOIN books b ON r.isbn = b.isbn
+GROUP BY b.book_author"""
+
+TOP_USERS_SQL = """
+WITH c AS (SELECT user_id, count(*) AS n_ratings FROM ratings GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, user_id) AS INTEGER) AS rank, user_id, n_ratings
+FROM c QUALIFY rank <= 10"""
+
+TOP_BOOKS_SQL = """
+WITH c AS (SELECT isbn, count(*) AS n_ratings FROM ratings GROUP BY isbn),
+     t AS (SELECT isbn, n_ratings, row_number() OVER (ORDER BY n_ratings DESC, isbn) AS rank
+           FROM c QUALIFY rank <= 10),
+     titles AS (SELECT isbn, min(book_title) AS book_title FROM books GROUP BY isbn)
+SELECT CAST(t.rank AS INTEGER) AS rank, t.isbn, titles.book_title, t.n_ratings
+FROM t LEFT JOIN titles ON t.isbn = titles.isbn"""
+
+TOP_AUTHORS_SQL = """
+WITH c AS (SELECT b.book_author, count(*) AS n_ratings
+           FROM ratings r JOIN books b ON r.isbn = b.isbn GROUP BY b.book_author)
+SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, book_author) AS INTEGER) AS rank,
+       book_author, n_ratings
+FROM c QUALIFY rank <= 10"""
+
+AUTHOR_RATING_SUMMARY_SQL = """
+SELECT b.book_author, count(*) AS n_ratings,
+       count(*) FILTER (WHERE r.book_rating <> 0) AS n_explicit,
+       avg(r.book_rating) AS avg_rating,
+       avg(r.book_rating) FILTER (WHERE r.book_rating <> 0) AS avg_explicit
+FROM ratings r JOIN books b ON r.isbn = b.isbn
+GROUP BY b.book_author"""
+
+BOOK_RATING_SUMMARY_SQL = """
+WITH b AS (SELECT isbn, min(book_title) AS book_title, min(book_author) AS book_author
+           FROM books GROUP BY isbn),
+     r AS (SELECT isbn, count(*) AS n, count(*) FILTER (WHERE book_rating <> 0) AS nx,
+                  avg(book_rating) FILTER (WHERE book_rating <> 0) AS ax
+           FROM ratings GROUP BY isbn)
+SELECT b.isbn, b.book_title, b.book_author, coalesce(r.n, 0) AS n_ratings,
+       coalesce(r.nx, 0) AS n_explicit, r.ax AS avg_explicit
+FROM b LEFT JOIN r ON b.isbn = r.isbn"""
+
+USER_RATING_SUMMARY_SQL = """
+WITH u AS (SELECT user_id, min(location) AS location, min(age) AS age FROM users GROUP BY user_id),
+     r AS (SELECT user_id, count(*) AS n, count(*) FILTER (WHERE book_rating <> 0) AS nx,
+                  avg(book_rating) FILTER (WHERE book_rating <> 0) AS ax
+           FROM ratings GROUP BY user_id)
+SELECT u.user_id, u.location, u.age, coalesce(r.n, 0) AS n_ratings,
+       coalesce(r.nx, 0) AS n_explicit, r.ax AS avg_explicit
+FROM u LEFT JOIN r ON u.user_id = r.user_id"""
+
+LOCATION_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT user_id, location FROM users),
+     r AS (SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id)
+SELECT u.location, count(*) AS n_users, count(r.n) AS n_raters,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS n_ratings
+FROM u LEFT JOIN r ON u.user_id = r.user_id
+GROUP BY u.location"""
+
+ORPHAN_RATINGS_SUMMARY_SQL = """
+WITH ku AS (SELECT DISTINCT user_id FROM users),
+     kb AS (SELECT DISTINCT isbn FROM books)
+SELECT count(*) AS n_ratings,
+       count(*) FILTER (WHERE ku.user_id IS NULL) AS n_unknown_user,
+       count(*) FILTER (WHERE kb.isbn IS NULL) AS n_unknown_isbn,
+       count(*) FILTER (WHERE ku.user_id IS NULL AND kb.isbn IS NULL) AS n_unknown_both
+FROM ratings r LEFT JOIN ku ON r.user_id = ku.user_id LEFT JOIN kb ON r.isbn = kb.isbn"""
+
+RATINGS_DUPLICATE_PAIRS_SQL = """
+SELECT user_id, isbn, count(*) AS n_rows, count(DISTINCT book_rating) AS n_values,
+       min(book_rating) AS min_rating, max(book_rating) AS max_rating
+FROM ratings GROUP BY user_id, isbn HAVING count(*) >= 2"""
+
+RATING_REPORT_SQL = """
+WITH loc AS (
+  SELECT u.location, count(*) AS n, avg(r.book_rating) AS a
+  FROM ratings r JOIN users u ON r.user_id = u.user_id GROUP BY u.location)
+SELECT 'total' AS section, CAST(NULL AS VARCHAR) AS item, count(*) AS n_ratings,
+       CAST(NULL AS DOUBLE) AS avg_rating FROM ratings
+UNION ALL
+SELECT 'rating', CAST(book_rating AS VARCHAR), count(*), NULL FROM ratings GROUP BY book_rating
+UNION ALL
+SELECT 'kind', CASE WHEN book_rating = 0 THEN 'implicit' ELSE 'explicit' END, count(*), NULL
+FROM ratings GROUP BY 2
+UNION ALL
+SELECT 'location', location, n, a FROM loc
+UNION ALL
+SELECT 'top_location', location, n, a FROM (SELECT * FROM loc ORDER BY n DESC, location LIMIT 1)
+UNION ALL
+SELECT 'user', user_id, count(*), NULL FROM ratings GROUP BY user_id
+UNION ALL
+SELECT 'author', b.book_author, count(*), NULL
+FROM ratings r JOIN books b ON r.isbn = b.isbn GROUP BY b.book_author"""
