@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.fields import split_fields, strip_carriage_return
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_VALUE = "bad_value"
