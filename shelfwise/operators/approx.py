@@ -1,6 +1,6 @@
 """Approximate and sampling operators over ratings and reviews.
 
-Each keeps memory bounded per group: HyperLogLog++ sketches for distinct
+Each keeps memory bounded per group: DataSketches HLL sketches for distinct
 counts, per-value histograms for quantiles of the (discrete) rating scale and
 independent Bernoulli draws for sampling. None of them drops or caps rows.
 """
@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.ratings import rating_histogram_by_location
 
-# Relative standard deviation of the HyperLogLog++ sketches. 0.02 puts the
-# 10% error allowed for raters per book at five standard deviations while a
-# sketch stays at 4096 registers; 0.01 is used where groups are few.
-RATERS_RSD = 0.02
-TERMS_RSD = 0.01
+# log2 of the number of HLL registers. A sketch starts as an exact list of
+# hashed coupons and only turns into registers as it grows, so small groups
+# (most books have a handful of raters) are counted exactly, and at 2^12
+# registers (about 2.5 KB per group at most) the relative standard error is
+# 1.6%, putting the 10% allowed for raters per book above six standard
+# errors. Vocabularies are few and large, so they get 2^14 registers (0.8%).
+RATERS_LG_K = 12
+TERMS_LG_K = 14
 
 
-def approx_distinct_raters_per_book(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int):
+    """Estimated number of distinct values of ``col`` in a group (mergeable sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_raters_per_book(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> DataFrame:
     """Exact ratings and estimated distinct raters per isbn, in one pass."""
     return ratings.groupBy("isbn").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_raters"),
+        approx_distinct("user_id", lg_k).alias("est_raters"),
     )
 
 
-def approx_distinct_terms(tokens_by_label: DataFrame, rsd: float = TERMS_RSD) -> DataFrame:
-    """Estimated distinct terms per label from rows (doc_id, label, term)."""
-    return tokens_by_label.groupBy("label").agg(
-        F.approx_count_distinct("term", rsd).cast("double").alias("est_terms")
-    )
+def approx_distinct_terms(tokens_by_label: DataFrame, lg_k: int = TERMS_LG_K) -> DataFrame:
+    """Estimated distinct terms per label from rows (label, term)."""
+    return tokens_by_label.groupBy("label").agg(approx_distinct("term", lg_k).alias("est_terms"))
 
 
 def rating_quantiles_by_location(ratings: DataFrame, users: DataFrame,
