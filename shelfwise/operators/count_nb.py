@@ -1,6 +1,6 @@
 """Multinomial Naive Bayes on word counts, in two profiles.
 
-``per_class`` reproduces the original job's arithmetic: training keeps tokens
+``per_class`` keeps the legacy word-count arithmetic: training keeps tokens
 of exactly three code points, each class smooths with its own vocabulary
 (p = (n + 1) / (N_c + V_c + 1)), every token of a test review is scored (an
 unseen one with n = 0), and the raw prior P_c, not its log, is added.

@@ -26,8 +26,8 @@ def marker_for_feed(feed: Column) -> Column:
 def drop_marker_lines(feed_lines: DataFrame) -> DataFrame:
     """Drop every line containing its feed's header word (case-sensitive).
 
-    This is the substring rule of the original job: it removes headers and
-    also data lines that mention the word, such as a title with 'ISBN'.
+    This is the legacy substring rule for header removal: it removes headers
+    and also data lines that mention the word, such as a title with 'ISBN'.
     """
     marker = marker_for_feed(F.col("feed"))
     keep = marker.isNull() | ~F.col("line").contains(marker)

@@ -50,6 +50,11 @@ def export_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.export_daily_counts(S.feed_lines(spark, data_dir))
 
 
+def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: feed, export time, first landing, deliveries and line outcomes."""
+    return FO.file_load_report(S.feed_lines(spark, data_dir))
+
+
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that landed after a newer export of their feed."""
     return FO.late_files(S.feed_lines(spark, data_dir))
@@ -80,7 +85,7 @@ def users_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
     return U.users_as_of(S.users(spark, data_dir), S.feed_lines(spark, data_dir), as_of)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over a view named feed_lines, for the queries that need
 # no field parsing (parsed queries are checked against a line-by-line parser
 # in the tests instead).

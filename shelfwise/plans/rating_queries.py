@@ -142,7 +142,7 @@ def sample_ratings_by_rating(spark: SparkSession, data_dir: str, seed: int = 42)
     return A.sample_ratings_by_rating(S.ratings(spark, data_dir), seed=seed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements of what the queries above return, over views named
 # ratings, users and books. Tests compare each query with its statement.
 

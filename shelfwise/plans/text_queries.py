@@ -111,7 +111,7 @@ def approx_distinct_terms_per_class(spark: SparkSession, data_dir: str) -> DataF
 # ---------------------------------------------------------------- word-count model
 
 def term_likelihoods_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original word-count model's smoothed word probabilities."""
+    """The per-class word-count model's smoothed word probabilities."""
     train, _ = _splits(spark, data_dir)
     return NB.term_likelihoods_per_class(train)
 
@@ -133,7 +133,7 @@ def _count_predictions(spark: SparkSession, data_dir: str, profile: NB.Profile)
 
 
 def count_nb_scores_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test review scores under the original word-count model."""
+    """Test review scores under the per-class word-count model."""
     return _count_scores(spark, data_dir, NB.PER_CLASS)
 
 
@@ -143,7 +143,7 @@ def count_nb_scores_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_nb_predict_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test review predictions under the original word-count model."""
+    """Test review predictions under the per-class word-count model."""
     return _count_predictions(spark, data_dir, NB.PER_CLASS)
 
 
@@ -153,7 +153,7 @@ def count_nb_predict_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_nb_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the original word-count model on the test reviews."""
+    """Accuracy of the per-class word-count model on the test reviews."""
     return E.accuracy(_count_predictions(spark, data_dir, NB.PER_CLASS))
 
 
@@ -163,7 +163,7 @@ def count_nb_standard_train_eval(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def class_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per true label: test reviews and errors of the original word-count model."""
+    """Per true label: test reviews and errors of the per-class word-count model."""
     return E.class_error_counts(_count_predictions(spark, data_dir, NB.PER_CLASS))
 
 
@@ -239,7 +239,7 @@ def tfidf_nb_library_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return TF.library_pipeline_eval(train, test)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements of what the queries above return, over a view named
 # reviews. They follow the model formulas term by term (no algebraic
 # shortcuts), so they check the scorer's rearranged sums independently.
@@ -324,7 +324,7 @@ TERM_DOCUMENT_FREQUENCY_SQL = f"""
 WITH t AS (SELECT doc_id, unnest({_WS_MIN3}) AS term FROM reviews WHERE split = 'train')
 SELECT term, count(DISTINCT doc_id) AS df, count(*) AS cf FROM t GROUP BY term"""
 
-# the original word-count model: exactly-3 training tokens, per-class vocabulary
+# the per-class word-count model: exactly-3 training tokens, per-class vocabulary
 _PER_CLASS_MODEL = f"""
   t3 AS (SELECT label, unnest({_WS_LEN3}) AS term FROM reviews WHERE split = 'train'),
   c3 AS (SELECT label, term, count(*) AS n FROM t3 GROUP BY label, term),

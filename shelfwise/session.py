@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -114,6 +113,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     reader.close()
     return "\n".join(lines)
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

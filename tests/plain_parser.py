@@ -1,5 +1,5 @@
-"""A plain line-by-line parser of export lines, used as the brute-force
-reference for the Spark loaders."""
+"""A plain line-by-line parser of export lines, the brute-force check of
+the Spark loaders."""
 
 from __future__ import annotations
 

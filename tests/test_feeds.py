@@ -1,5 +1,5 @@
 """Feed splitting, loading, quarantine and upserts against a plain Python
-reference over the whole feed_lines table (sf0.01 and the odd copy)."""
+parser over the whole feed_lines table (sf0.01 and the odd copy)."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from shelfwise.operators import feeds as FO
 from shelfwise.operators import upserts as U
 from shelfwise.sources import feeds as FD
 from shelfwise.sources import tables as S
-from tests import feed_reference as REF
+from tests import plain_parser as REF
 from tests.conftest import assert_same_rows, rows_of_spark
 
 FOLDERS = ["small_dir", "odd_dir"]
@@ -21,7 +21,7 @@ def _pandas(spark, folder, name):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_delimited_scan_matches_reference(spark, request, folder):
+def test_delimited_scan_matches_plain_parser(spark, request, folder):
     d = request.getfixturevalue(folder)
     lines = _pandas(spark, d, "feed_lines")
     expected = [(r.line_id, tuple(REF.split_line(r.line))) for r in lines.itertuples()]
@@ -30,7 +30,7 @@ def test_delimited_scan_matches_reference(spark, request, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("spec", list(FD.FEEDS.values()), ids=list(FD.FEEDS))
-def test_loaders_and_quarantine_match_reference(spark, request, folder, spec):
+def test_loaders_and_quarantine_match_plain_parser(spark, request, folder, spec):
     d = request.getfixturevalue(folder)
     lines = REF.first_copies(_pandas(spark, d, "feed_lines"))
     valid, rejected = [], []
@@ -59,6 +59,21 @@ def test_every_data_line_is_loaded_or_quarantined_once(spark, request, folder):
     assert FD.rejected_lines(feed).count() == counts.n_rejected.sum()
 
 
+def test_file_load_report_matches_plain_parser(spark, small_dir):
+    lines = _pandas(spark, small_dir, "feed_lines")
+    first = REF.first_copies(lines)
+    expected = []
+    for name, group in lines.groupby("file_name"):
+        copy = first[first.file_name == name]
+        data = [r for r in copy.itertuples() if REF.is_data(r)]
+        loaded = sum(REF.classify(r.feed, r.line)[0] is None for r in data)
+        expected.append((name, group.feed.iloc[0], group.exported_at.min().to_pydatetime(),
+                         group.landed_at.min().to_pydatetime(), group.landed_at.nunique(),
+                         len(data), loaded, len(data) - loaded))
+    got = rows_of_spark(FO.file_load_report(S.feed_lines(spark, small_dir)))
+    assert_same_rows(got, expected)
+
+
 def _current(lines: pd.DataFrame, feed: str, key: list[str], names: list[str]) -> dict:
     best = {}
     first = REF.first_copies(lines)
@@ -77,7 +92,7 @@ def _current(lines: pd.DataFrame, feed: str, key: list[str], names: list[str]) -
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert_users_matches_reference(spark, request, folder):
+def test_upsert_users_matches_plain_parser(spark, request, folder):
     d = request.getfixturevalue(folder)
     users = _pandas(spark, d, "users")
     current = _current(_pandas(spark, d, "feed_lines"), "users", ["user_id"], ["user_id", "location", "age"])
@@ -91,7 +106,7 @@ def test_upsert_users_matches_reference(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert_books_matches_reference(spark, request, folder):
+def test_upsert_books_matches_plain_parser(spark, request, folder):
     d = request.getfixturevalue(folder)
     books = _pandas(spark, d, "books")
     names = list(FD.BOOKS.fields)
@@ -104,7 +119,7 @@ def test_upsert_books_matches_reference(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert_ratings_matches_reference(spark, request, folder):
+def test_upsert_ratings_matches_plain_parser(spark, request, folder):
     d = request.getfixturevalue(folder)
     ratings = _pandas(spark, d, "ratings")
     current = _current(_pandas(spark, d, "feed_lines"), "ratings", ["user_id", "isbn"],

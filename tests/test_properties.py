@@ -15,7 +15,7 @@ from shelfwise.operators import count_nb as NB
 from shelfwise.operators import ratings as R
 from shelfwise.plans import rating_queries, text_queries
 from shelfwise.sources import tables as S
-from tests import feed_reference as REF
+from tests import plain_parser as REF
 from tests.conftest import assert_same_rows, rows_of_spark
 
 # letters, accents, punctuation, markup and every whitespace kind the
@@ -48,7 +48,7 @@ def test_tokenizers_agree_with_python(spark, values):
 
 @SETTINGS
 @given(st.lists(st.text(alphabet=list('ab;"\\NUL \r'), max_size=30), min_size=1, max_size=25))
-def test_split_fields_agrees_with_reference_parser(spark, lines):
+def test_split_fields_agrees_with_plain_parser(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i long, line string")
     for r in df.select("i", split_fields(F.col("line")).alias("f")).collect():
         assert r.f == REF.split_line(lines[r.i])
