@@ -61,11 +61,11 @@ def token_occurrences(reviews: DataFrame) -> DataFrame:
 
 
 def document_term_counts(reviews: DataFrame, min_len: int = 1, max_len: int | None = None) -> DataFrame:
-    """Bag of words per review: (doc_id, split, label, term, tf)."""
-    toks = whitespace_tokens(reviews)
+    """Bag of words per review: (doc_id, term, tf)."""
+    toks = reviews.select("doc_id", X.tokenize_whitespace(X.normalize_text("text")).alias("tokens"))
     tokens = F.col("tokens") if (min_len <= 1 and max_len is None) else X.keep_length("tokens", min_len, max_len)
-    exploded = toks.select("doc_id", "split", "label", F.explode(tokens).alias("term"))
-    return exploded.groupBy("doc_id", "split", "label", "term").agg(F.count(F.lit(1)).alias("tf"))
+    exploded = toks.select("doc_id", F.explode(tokens).alias("term"))
+    return exploded.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def class_term_counts(train: DataFrame, min_len: int = 3, max_len: int | None = None) -> DataFrame:

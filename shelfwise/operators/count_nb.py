@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import corpus as C
 from shelfwise.operators import scoring
+from shelfwise.session import materialize
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,7 @@ def class_totals(train: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def term_likelihoods_per_class(train: DataFrame) -> DataFrame:
-    """(label, term, n, p, log_p) for every counted 3-character word of each
-    label, plus one row per label with term null holding the unseen-word
-    probability 1 / (N_c + V_c + 1)."""
-    counts = C.class_term_counts(train, PER_CLASS.min_len, PER_CLASS.max_len)
+def _per_class_likelihoods(train: DataFrame, counts: DataFrame) -> DataFrame:
     totals = class_totals(train, counts)
     denom = F.col("n_tokens") + F.col("n_terms") + 1
     seen = counts.join(F.broadcast(totals), "label").select(
@@ -68,15 +65,19 @@ def term_likelihoods_per_class(train: DataFrame) -> DataFrame:
     return seen.unionByName(unseen).withColumn("log_p", F.log("p"))
 
 
+def term_likelihoods_per_class(train: DataFrame) -> DataFrame:
+    """(label, term, n, p, log_p) for every counted 3-character word of each
+    label, plus one row per label with term null holding the unseen-word
+    probability 1 / (N_c + V_c + 1)."""
+    return _per_class_likelihoods(train, C.class_term_counts(train, PER_CLASS.min_len, PER_CLASS.max_len))
+
+
 def vocabulary(counts: DataFrame) -> DataFrame:
     """Distinct training terms."""
     return counts.select("term").distinct()
 
 
-def term_likelihoods_standard(train: DataFrame) -> DataFrame:
-    """(label, term, n, p, log_p) for every training label and every term of
-    the shared vocabulary, terms absent from a label included with n = 0."""
-    counts = C.class_term_counts(train, STANDARD.min_len, STANDARD.max_len)
+def _standard_likelihoods(train: DataFrame, counts: DataFrame) -> DataFrame:
     totals = class_totals(train, counts)
     vocab_size = vocabulary(counts).select(F.count(F.lit(1))).scalar()
     labels = totals.select(F.col("label").alias("label_class"), "n_tokens")
@@ -91,20 +92,23 @@ def term_likelihoods_standard(train: DataFrame) -> DataFrame:
     return dense.withColumn("log_p", F.log("p"))
 
 
-def term_likelihoods(train: DataFrame, profile: Profile) -> DataFrame:
+def term_likelihoods_standard(train: DataFrame) -> DataFrame:
+    """(label, term, n, p, log_p) for every training label and every term of
+    the shared vocabulary, terms absent from a label included with n = 0."""
+    return _standard_likelihoods(train, C.class_term_counts(train, STANDARD.min_len, STANDARD.max_len))
+
+
+def _likelihoods(train: DataFrame, counts: DataFrame, profile: Profile) -> DataFrame:
     if profile is PER_CLASS:
-        return term_likelihoods_per_class(train)
-    return term_likelihoods_standard(train)
+        return _per_class_likelihoods(train, counts)
+    return _standard_likelihoods(train, counts)
 
 
-def model_tables(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
-    """The scorer's (weights, classes) tables for a profile.
+def term_likelihoods(train: DataFrame, profile: Profile) -> DataFrame:
+    return _likelihoods(train, C.class_term_counts(train, profile.min_len, profile.max_len), profile)
 
-    per_class: w = log_p, default_w = log of the unseen probability, bias = P_c.
-    standard: w = log_p over the vocabulary, default_w = 0, bias = ln P_c.
-    """
-    likelihoods = term_likelihoods(train, profile)
-    priors = C.class_priors(train)
+
+def _tables(likelihoods: DataFrame, priors: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
     weights = likelihoods.filter(F.col("term").isNotNull()).select(
         F.col("label").alias("label_class"), "term", F.col("log_p").alias("w")
     )
@@ -121,20 +125,32 @@ def model_tables(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFra
     return weights, classes
 
 
+def model_tables(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
+    """The scorer's (weights, classes) tables for a profile.
+
+    per_class: w = log_p, default_w = log of the unseen probability, bias = P_c.
+    standard: w = log_p over the vocabulary, default_w = 0, bias = ln P_c.
+    """
+    return _tables(term_likelihoods(train, profile), C.class_priors(train), profile)
+
+
 def scoring_inputs(docs: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
     """(docs with mass, doc_terms) for the reviews to score.
 
-    per_class scores every whitespace token; standard only tokens of at least
-    three code points (shorter ones cannot be in its vocabulary).
+    per_class scores every whitespace token, so a review's mass is its token
+    count, summed from its bag (the text is tokenised once); standard only
+    scores tokens of at least three code points (shorter ones cannot be in
+    its vocabulary) and needs no mass.
     """
     min_len = 1 if profile is PER_CLASS else STANDARD.min_len
-    bags = C.document_term_counts(docs, min_len)
+    bags = C.document_term_counts(docs, min_len).select("doc_id", "term", "tf")
     if profile is PER_CLASS:
-        toks = C.whitespace_tokens(docs)
-        mass = toks.select("doc_id", "label", F.size("tokens").cast("bigint").alias("mass"))
+        totals = bags.groupBy("doc_id").agg(F.sum("tf").alias("mass"))
+        mass = docs.select("doc_id", "label").join(totals, "doc_id", "left").select(
+            "doc_id", "label", F.coalesce(F.col("mass"), F.lit(0)).cast("bigint").alias("mass"))
     else:
         mass = docs.select("doc_id", "label", F.lit(0).cast("bigint").alias("mass"))
-    return mass, bags.select("doc_id", "term", "tf")
+    return mass, bags
 
 
 def score_with_tables(docs: DataFrame, weights: DataFrame, classes: DataFrame,
@@ -144,9 +160,21 @@ def score_with_tables(docs: DataFrame, weights: DataFrame, classes: DataFrame,
     return scoring.score_documents(mass, bags, weights, classes)
 
 
+def fit(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
+    """Train the model (an action, like ``Estimator.fit``).
+
+    The training corpus is tokenised once, into the (label, term, n) counts,
+    which are stored in the shared folder. The weights and the class table
+    derive from those counts and from label counts (which read no text), so
+    scoring never tokenises the training corpus again.
+    """
+    counts = materialize(C.class_term_counts(train, profile.min_len, profile.max_len), "class_term_counts")
+    return _tables(_likelihoods(train, counts, profile), C.class_priors(train), profile)
+
+
 def scores(train: DataFrame, test: DataFrame, profile: Profile) -> DataFrame:
     """Train on ``train`` and score every review of ``test`` under every class."""
-    weights, classes = model_tables(train, profile)
+    weights, classes = fit(train, profile)
     return score_with_tables(test, weights, classes, profile)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import text as X
 from shelfwise.operators import corpus as C
 from shelfwise.operators import scoring
+from shelfwise.session import materialize
 
 MIN_DOC_FREQ = 2
 
@@ -75,26 +76,41 @@ def tfidf_transform(tf: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 class TfidfModel:
-    """The table-form model fitted on training reviews."""
+    """The table-form model fitted on training reviews.
+
+    Fitting is an action, as with ``Estimator.fit``: the training corpus is
+    tokenised once into per-(class, bucket) term-frequency sums and document
+    counts, stored in the shared folder. The idf table, the weight sums and
+    the class statistics all derive from that table (and from label counts,
+    which read no text), so scoring never re-tokenises the training corpus.
+    """
 
     def __init__(self, train: DataFrame, num_buckets: int = X.NUM_BUCKETS,
                  min_doc_freq: int = MIN_DOC_FREQ):
         self.num_buckets = num_buckets
-        self.idf = idf_fit(train, min_doc_freq)
-        self.train_weights = tfidf_transform(hashing_tf(train), self.idf)
+        # one pass over the training corpus: per (label, bucket) the summed
+        # term frequency and the number of reviews holding the bucket
+        per_class = materialize(hashing_tf(train).groupBy("label", "bucket").agg(
+            F.sum("tf").alias("tf_sum"), F.count(F.lit(1)).alias("n_docs_with")), "tfidf_class_buckets")
+        m = train.select(F.count(F.lit(1))).scalar()
+        df = per_class.groupBy("bucket").agg(F.sum("n_docs_with").alias("df"))
+        idf = F.when(F.col("df") >= min_doc_freq, F.log((m + 1) / (F.col("df") + 1))).otherwise(F.lit(0.0))
+        self.idf = df.select("bucket", "df", idf.alias("idf"))
+        # S(c, j) = sum over c's reviews of tf * idf(j) = idf(j) * summed tf
+        self.sparse_weights = per_class.join(F.broadcast(self.idf.select("bucket", "idf")), "bucket").select(
+            "label", "bucket", (F.col("tf_sum") * F.col("idf")).alias("s"))
         docs = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
-        totals = self.train_weights.groupBy("label").agg(F.sum("weight").alias("total_weight"))
+        totals = self.sparse_weights.groupBy("label").agg(F.sum("s").alias("total_weight"))
         everything = Window.partitionBy()
-        m = F.sum("n_docs").over(everything)
+        m_all = F.sum("n_docs").over(everything)
         c = F.count(F.lit(1)).over(everything)
         total = F.coalesce(F.col("total_weight"), F.lit(0.0))
         self.class_stats = docs.join(totals, "label", "left").select(
             "label", "n_docs",
-            F.log((F.col("n_docs") + 1) / (m + c)).alias("log_prior"),
+            F.log((F.col("n_docs") + 1) / (m_all + c)).alias("log_prior"),
             total.alias("total_weight"),
             (-F.log(total + F.lit(float(num_buckets)))).alias("log_theta_empty"),
         )
-        self.sparse_weights = self.train_weights.groupBy("label", "bucket").agg(F.sum("weight").alias("s"))
 
     def feature_weights(self) -> DataFrame:
         """(label, bucket, s, theta) for every label and every training bucket."""

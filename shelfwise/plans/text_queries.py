@@ -15,11 +15,16 @@ from shelfwise.operators import corpus as C
 from shelfwise.operators import count_nb as NB
 from shelfwise.operators import evaluation as E
 from shelfwise.operators import tfidf_nb as TF
+from shelfwise.session import spread
 from shelfwise.sources import tables as S
 
 
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(S.reviews(spark, data_dir))
+
+
 def _splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    reviews = S.reviews(spark, data_dir)
+    reviews = _reviews(spark, data_dir)
     return C.with_split(reviews, C.TRAIN), C.with_split(reviews, C.TEST)
 
 
@@ -27,42 +32,42 @@ def _splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with ',', '.', '-' turned into spaces and lower-cased."""
-    return C.normalized(S.reviews(spark, data_dir))
+    return C.normalized(_reviews(spark, data_dir))
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised reviews split on runs of Unicode whitespace."""
-    return C.whitespace_tokens(S.reviews(spark, data_dir)).select("doc_id", "tokens")
+    return C.whitespace_tokens(_reviews(spark, data_dir)).select("doc_id", "tokens")
 
 
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised reviews split at every single space."""
-    return C.space_tokens(S.reviews(spark, data_dir)).select("doc_id", "tokens")
+    return C.space_tokens(_reviews(spark, data_dir)).select("doc_id", "tokens")
 
 
 def tokens_len3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace tokens of exactly three code points."""
-    return C.tokens_len3(S.reviews(spark, data_dir))
+    return C.tokens_len3(_reviews(spark, data_dir))
 
 
 def tokens_min3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-space tokens of at least three code points."""
-    return C.tokens_min3(S.reviews(spark, data_dir))
+    return C.tokens_min3(_reviews(spark, data_dir))
 
 
 def token_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence with its position."""
-    return C.token_occurrences(S.reviews(spark, data_dir))
+    return C.token_occurrences(_reviews(spark, data_dir))
 
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag of words of every review."""
-    return C.document_term_counts(S.reviews(spark, data_dir)).select("doc_id", "term", "tf")
+    return C.document_term_counts(_reviews(spark, data_dir)).select("doc_id", "term", "tf")
 
 
 def corpus_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per split and label, empty ones counted apart."""
-    return C.corpus_class_counts(S.reviews(spark, data_dir))
+    return C.corpus_class_counts(_reviews(spark, data_dir))
 
 
 # ---------------------------------------------------------------- statistics
@@ -176,12 +181,12 @@ def confusion_counts_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every TF-IDF token with its hashed bucket and bucket sharing."""
-    return TF.term_buckets(S.reviews(spark, data_dir))
+    return TF.term_buckets(_reviews(spark, data_dir))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term frequencies of every review."""
-    return TF.hashing_tf(S.reviews(spark, data_dir)).select("doc_id", "bucket", "tf")
+    return TF.hashing_tf(_reviews(spark, data_dir)).select("doc_id", "bucket", "tf")
 
 
 def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +197,7 @@ def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of every review with the training idf."""
-    reviews = S.reviews(spark, data_dir)
+    reviews = _reviews(spark, data_dir)
     idf = TF.idf_fit(C.with_split(reviews, C.TRAIN))
     return TF.tfidf_transform(TF.hashing_tf(reviews), idf).select("doc_id", "bucket", "weight")
 

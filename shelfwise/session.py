@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces small shuffle partitions,
 # splits skewed join partitions (one user holds a tenth of all ratings) and
@@ -113,3 +113,30 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     reader.close()
     return "\n".join(lines)
 
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Used for fitted models: the lineage (tokenising the whole training
+    corpus) is cut after one computation, every later use reads the stored
+    rows, and the files survive the loss of any executor. A fresh folder is
+    taken for every call.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has
+    cores, so CPU-heavy per-row work (tokenising long texts) uses them all.
+
+    A table stored as one large row group is read by one task; on a cluster
+    reading many files the scan is already wide and this returns ``df``.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
