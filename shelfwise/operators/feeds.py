@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.fields import split_fields
+from shelfwise.session import materialize
 from shelfwise.sources import feeds as FD
 
 
@@ -35,9 +36,12 @@ def drop_marker_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def files(feed_lines: DataFrame) -> DataFrame:
-    """One row per file_name: feed, exported_at and its earliest landed_at."""
-    return feed_lines.groupBy("file_name").agg(
-        F.first("feed").alias("feed"),
+    """One row per file_name: feed, exported_at and its earliest landed_at.
+
+    The feed is part of the grouping key (a file belongs to one feed), which
+    keeps the aggregate a hash aggregate over fixed-width timestamps.
+    """
+    return feed_lines.groupBy("file_name", "feed").agg(
         F.min("exported_at").alias("exported_at"),
         F.min("landed_at").alias("landed_at"),
     )
@@ -53,7 +57,7 @@ def late_files(feed_lines: DataFrame) -> DataFrame:
     while f was in flight are compared, never all pairs of a feed. Files that
     landed before their own export time are matched without that bound.
     """
-    fl = files(feed_lines)
+    fl = materialize(files(feed_lines), "export_files")
     hour = F.date_trunc("hour", F.col("exported_at"))
     in_flight = fl.filter(F.col("landed_at") > F.col("exported_at")).select(
         "file_name", "feed", "exported_at", "landed_at",
@@ -79,8 +83,7 @@ def redelivered_files(feed_lines: DataFrame) -> DataFrame:
     found in all of them; that is checked per pair with one aggregation, so
     no copy is compared line by line against another.
     """
-    deliveries = feed_lines.groupBy("file_name").agg(
-        F.first("feed").alias("feed"),
+    deliveries = feed_lines.groupBy("file_name", "feed").agg(
         F.count_distinct("landed_at").alias("n_deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
@@ -124,8 +127,7 @@ def export_daily_counts(feed_lines: DataFrame) -> DataFrame:
 
 def file_load_report(feed_lines: DataFrame) -> DataFrame:
     """Per file_name: feed, exported_at, first landing, deliveries and line outcomes."""
-    deliveries = feed_lines.groupBy("file_name").agg(
-        F.first("feed").alias("feed"),
+    deliveries = feed_lines.groupBy("file_name", "feed").agg(
         F.min("exported_at").alias("exported_at"),
         F.min("landed_at").alias("first_landed_at"),
         F.count_distinct("landed_at").alias("n_deliveries"),

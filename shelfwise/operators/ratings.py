@@ -91,8 +91,13 @@ def ratings_per_book(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _location_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    per_user = _per_key_stats(ratings, "user_id")
+def per_user_stats(ratings: DataFrame) -> DataFrame:
+    """Per user id: ratings n, their sum s, explicit ratings n_x and sum s_x."""
+    return _per_key_stats(ratings, "user_id")
+
+
+def location_stats_from_users(per_user: DataFrame, users: DataFrame) -> DataFrame:
+    """Per location: the summed per-user statistics of its users (bag semantics)."""
     joined = per_user.join(users.select("user_id", "location"), "user_id", "inner")
     return joined.groupBy("location").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"),
@@ -100,6 +105,19 @@ def _location_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _location_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    return location_stats_from_users(per_user_stats(ratings), users)
+
+
+def location_means(stats: DataFrame) -> DataFrame:
+    """(location, n_ratings, avg_rating) from per-location statistics."""
+    return stats.select(
+        "location",
+        F.col("n").alias("n_ratings"),
+        _mean(F.col("s"), F.col("n")).alias("avg_rating"),
+    )
+
+
 def avg_rating_by_location(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Mean rating (zeros included) and ratings per exact location string."""
     stats = _location_stats(ratings, users)
