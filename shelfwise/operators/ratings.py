@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import salted_join
+
 
 def is_explicit(rating: Column | str = "book_rating") -> Column:
     col = F.col(rating) if isinstance(rating, str) else rating
@@ -28,17 +30,22 @@ def is_explicit(rating: Column | str = "book_rating") -> Column:
 # ---------------------------------------------------------------- joins
 
 def ratings_with_location(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Each rating with its user's location (inner join on exact user_id)."""
-    return ratings.select("user_id", "isbn", "book_rating").join(
-        users.select("user_id", "location"), "user_id", "inner"
-    )
+    """Each rating with its user's location (inner join on exact user_id).
+
+    Users holding a large share of all ratings are salted (see skew.py), so
+    their rows spread over many tasks instead of one.
+    """
+    joined = salted_join(ratings.select("user_id", "isbn", "book_rating"),
+                         users.select("user_id", "location"), "user_id", ["isbn", "book_rating"])
+    return joined.select("user_id", "isbn", "book_rating", "location")
 
 
 def ratings_with_author(ratings: DataFrame, books: DataFrame) -> DataFrame:
-    """Each rating with its book's author (inner join on exact isbn)."""
-    return ratings.select("user_id", "isbn", "book_rating").join(
-        books.select("isbn", "book_author"), "isbn", "inner"
-    ).select("user_id", "isbn", "book_rating", "book_author")
+    """Each rating with its book's author (inner join on exact isbn); hot
+    isbns are salted like hot users."""
+    joined = salted_join(ratings.select("user_id", "isbn", "book_rating"),
+                         books.select("isbn", "book_author"), "isbn", ["user_id", "book_rating"])
+    return joined.select("user_id", "isbn", "book_rating", "book_author")
 
 
 # ---------------------------------------------------------------- totals

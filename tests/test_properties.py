@@ -128,3 +128,18 @@ def test_normalisation_is_idempotent_and_case_blind(spark, small_dir):
                           X.normalize_text(F.upper("text")).alias("c"))
     assert once.filter("a != b").count() == 0
     assert once.filter("a != c").count() == 0
+
+
+def test_salted_join_keeps_bag_semantics(spark):
+    from shelfwise.operators.skew import salted_join
+
+    # invented rows: key "hot" holds most of the left side and is listed twice on the right
+    left = spark.createDataFrame([("hot", i) for i in range(500)] + [("a", 1), ("a", 1), ("b", 2), ("c", 3)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("a", "z"), ("b", "w"), ("d", "q")],
+                                  "k string, r string")
+    got = sorted(map(tuple, salted_join(left, right, "k", ["v"], min_share=0.1, salts=7)
+                     .select("k", "v", "r").collect()))
+    expected = sorted(map(tuple, left.join(right, "k").select("k", "v", "r").collect()))
+    assert got == expected
+    assert len(got) == 1000 + 2 + 1
