@@ -154,28 +154,36 @@ def scoring_inputs(docs: DataFrame, profile: Profile) -> tuple[DataFrame, DataFr
 
 
 def score_with_tables(docs: DataFrame, weights: DataFrame, classes: DataFrame,
-                      profile: Profile) -> DataFrame:
+                      profile: Profile, hot_terms: DataFrame | None = None) -> DataFrame:
     """Scores (doc_id, label, label_class, score) from model tables."""
     mass, bags = scoring_inputs(docs, profile)
-    return scoring.score_documents(mass, bags, weights, classes)
+    return scoring.score_documents(mass, bags, weights, classes, hot_terms)
 
 
-def fit(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
+def hot_terms(counts: DataFrame) -> DataFrame:
+    """The model's most frequent training terms, stored (at most 100 rows)."""
+    return materialize(scoring.frequent_terms(counts.select("term", F.col("n").alias("mass"))), "hot_terms")
+
+
+def fit(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Train the model (an action, like ``Estimator.fit``).
 
     The training corpus is tokenised once, into the (label, term, n) counts,
     which are stored in the shared folder. The weights and the class table
     derive from those counts and from label counts (which read no text), so
-    scoring never tokenises the training corpus again.
+    scoring never tokenises the training corpus again. Returns the weights,
+    the class table and the model's most frequent terms (used to salt the
+    scoring join).
     """
     counts = materialize(C.class_term_counts(train, profile.min_len, profile.max_len), "class_term_counts")
-    return _tables(_likelihoods(train, counts, profile), C.class_priors(train), profile)
+    weights, classes = _tables(_likelihoods(train, counts, profile), C.class_priors(train), profile)
+    return weights, classes, hot_terms(counts)
 
 
 def scores(train: DataFrame, test: DataFrame, profile: Profile) -> DataFrame:
     """Train on ``train`` and score every review of ``test`` under every class."""
-    weights, classes = fit(train, profile)
-    return score_with_tables(test, weights, classes, profile)
+    weights, classes, frequent = fit(train, profile)
+    return score_with_tables(test, weights, classes, profile, frequent)
 
 
 def predictions(train: DataFrame, test: DataFrame, profile: Profile) -> DataFrame:

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import HOT_SHARE, salted_join
+
 
 def class_array(classes: DataFrame) -> Column:
     """The whole (small) class table as a sorted array, via a scalar subquery."""
@@ -29,17 +31,24 @@ def class_array(classes: DataFrame) -> Column:
 
 
 def score_documents(docs: DataFrame, doc_terms: DataFrame, weights: DataFrame,
-                    classes: DataFrame) -> DataFrame:
+                    classes: DataFrame, hot_terms: DataFrame | None = None) -> DataFrame:
     """Score every document under every class.
 
     docs: (doc_id, label, mass); doc_terms: (doc_id, term, tf);
     weights: (label_class, term, w); classes: (label_class, bias, default_w).
     Returns (doc_id, label, label_class, score); documents without terms get
-    one row per class with bias + mass * default_w.
+    one row per class with bias + mass * default_w. ``hot_terms`` (a small
+    table of very frequent terms) salts the bag-to-weights join so a common
+    word's bag rows spread over many tasks.
     """
+    bags = doc_terms.select("doc_id", "term", "tf")
+    listed = weights.select("label_class", "term", "w")
+    if hot_terms is None:
+        pairs = bags.join(listed, "term", "inner")
+    else:
+        pairs = salted_join(bags, listed, "term", ["doc_id"], hot=hot_terms)
     matched = (
-        doc_terms.select("doc_id", "term", "tf")
-        .join(weights.select("label_class", "term", "w"), "term", "inner")
+        pairs
         .groupBy("doc_id", "label_class")
         .agg(F.sum(F.col("tf") * F.col("w")).alias("s"), F.sum("tf").alias("m"))
     )
@@ -62,3 +71,11 @@ def predict(scores: DataFrame) -> DataFrame:
     return scores.groupBy("doc_id", "label").agg(best.alias("prediction")).select(
         "doc_id", "label", "prediction", (F.col("prediction") == F.col("label")).alias("correct")
     )
+
+
+def frequent_terms(term_mass: DataFrame, min_share: float = HOT_SHARE) -> DataFrame:
+    """Terms holding at least ``min_share`` of all mass in (term, mass) rows;
+    at most 1 / min_share of them."""
+    per_term = term_mass.groupBy("term").agg(F.sum("mass").alias("_m"))
+    total = term_mass.select(F.sum("mass")).scalar()
+    return per_term.filter(F.col("_m") >= total * F.lit(min_share)).select("term")

@@ -31,16 +31,20 @@ def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> DataFrame
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, salt_columns: list[str],
-                min_share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+                min_share: float = HOT_SHARE, salts: int = SALTS, hot: DataFrame | None = None) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``key`` with hot keys salted.
 
     A hot key's rows in ``big`` get a salt from a hash of ``salt_columns``
     (deterministic, so a recomputed task assigns the same salts); its rows in
     ``small`` are repeated for every salt. Bag semantics are kept: each pair
     of matching rows appears exactly once. The hot keys are found once and
-    stored (a few rows), so both sides read the same list.
+    stored (a few rows), so both sides read the same list; a caller that
+    already knows them (a fitted model knows its frequent terms) passes
+    ``hot``, which must be small, instead.
     """
-    hot = F.broadcast(materialize(hot_keys(big, key, min_share), "hot_keys").withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = materialize(hot_keys(big, key, min_share), "hot_keys")
+    hot = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"),

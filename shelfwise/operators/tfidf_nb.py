@@ -99,6 +99,8 @@ class TfidfModel:
         # S(c, j) = sum over c's reviews of tf * idf(j) = idf(j) * summed tf
         self.sparse_weights = per_class.join(F.broadcast(self.idf.select("bucket", "idf")), "bucket").select(
             "label", "bucket", (F.col("tf_sum") * F.col("idf")).alias("s"))
+        self.hot_buckets = materialize(scoring.frequent_terms(
+            per_class.select(F.col("bucket").alias("term"), F.col("tf_sum").alias("mass"))), "hot_buckets")
         docs = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
         totals = self.sparse_weights.groupBy("label").agg(F.sum("s").alias("total_weight"))
         everything = Window.partitionBy()
@@ -148,7 +150,7 @@ class TfidfModel:
         )
         terms = weights.select("doc_id", F.col("bucket").alias("term"), F.col("weight").alias("tf"))
         w, classes = self.tables()
-        return scoring.score_documents(doc_mass, terms, w, classes)
+        return scoring.score_documents(doc_mass, terms, w, classes, self.hot_buckets)
 
     def predictions(self, docs: DataFrame) -> DataFrame:
         return scoring.predict(self.scores(docs))
