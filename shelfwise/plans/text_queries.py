@@ -239,9 +239,14 @@ def tfidf_nb_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_nb_library_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TF-IDF classifier through pyspark.ml, fitted on train, scored on test."""
-    train, test = _splits(spark, data_dir)
-    return TF.library_pipeline_eval(train, test)
+    """The TF-IDF classifier through pyspark.ml, fitted on train, scored on test.
+
+    The table is read as stored, not spread: every concurrent task of the
+    library's IDF and Naive Bayes fits holds dense 2^20-wide aggregation
+    arrays, so more partitions than the input has only add memory.
+    """
+    reviews = S.reviews(spark, data_dir)
+    return TF.library_pipeline_eval(C.with_split(reviews, C.TRAIN), C.with_split(reviews, C.TEST))
 
 
 # ---------------------------------------------------------------- result SQL
