@@ -198,14 +198,14 @@ MODEL_CLASSES = "classes"
 
 
 def save_model(train: DataFrame, path: str, profile: Profile = STANDARD) -> None:
-    """Train once and store the model as two Parquet tables under ``path``:
-    ``terms`` (label, term, n, p, log_p) and ``classes`` (label_class, bias,
-    default_w, profile)."""
+    """Train once and store the model as two Parquet tables under ``path``
+    (a new folder): ``terms`` (label, term, n, p, log_p) and ``classes``
+    (label_class, bias, default_w, profile)."""
     counts = materialize(C.class_term_counts(train, profile.min_len, profile.max_len), "class_term_counts")
     weights_source = _likelihoods(train, counts, profile)
     _, classes = _tables(weights_source, C.class_priors(train), profile)
-    weights_source.write.mode("overwrite").parquet(f"{path}/{MODEL_TERMS}")
-    classes.withColumn("profile", F.lit(profile.name)).write.mode("overwrite").parquet(f"{path}/{MODEL_CLASSES}")
+    weights_source.write.parquet(f"{path}/{MODEL_TERMS}")
+    classes.withColumn("profile", F.lit(profile.name)).write.parquet(f"{path}/{MODEL_CLASSES}")
 
 
 def load_model(spark, path: str) -> tuple[DataFrame, DataFrame, Profile]:

@@ -3,7 +3,7 @@ the three dumps and rebuild the rating report on the merged tables.
 
 Layout under the warehouse folder::
 
-    _committed                      run ids of finished runs, one per line
+    _commits/<seq>-<id>             one marker per finished run, in run order
     loaded_files/run=<id>           (file_name, landed_at) loaded by a run
     staging/<feed>/run=<id>         typed rows of the files a run loaded
     quarantine/run=<id>             rejected lines with their reason
@@ -11,7 +11,7 @@ Layout under the warehouse folder::
     report/<section>/run=<id>       one table per report section
 
 A run writes only into its own ``run=<id>`` folders and becomes visible when
-its id is appended to ``_committed``. A run that stops half way is never
+its marker is added under ``_commits``; nothing is ever overwritten. A run that stops half way is never
 committed; the next run starts again from the last committed state, so no
 file is loaded twice and none is lost. A run that finds no new files
 commits nothing and returns the last report, leaving the merged tables as
@@ -24,6 +24,7 @@ loses to a newer export merged earlier.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,17 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import report as RP
 from shelfwise.operators import upserts as U
-from shelfwise.session import path_exists, read_marker, write_marker
+from shelfwise.session import list_names, path_exists, write_marker
 from shelfwise.sources import feeds as FD
 
-COMMITTED = "_committed"
+COMMITS = "_commits"
 VERSION = list(U.VERSION_COLUMNS)
 
 
 def committed_runs(spark: SparkSession, warehouse: str) -> list[str]:
-    text = read_marker(spark, f"{warehouse}/{COMMITTED}")
-    return [line for line in (text or "").splitlines() if line]
+    """Run ids of finished runs, oldest first."""
+    names = list_names(spark, f"{warehouse}/{COMMITS}")
+    return [name.partition("-")[2] for name in names if "-" in name]
 
 
 def _read_runs(spark: SparkSession, path: str, runs: list[str]) -> DataFrame | None:
@@ -98,9 +100,9 @@ def run_nightly_refresh(spark: SparkSession, books: DataFrame, users: DataFrame,
 
     # stage the new files and set their rejected lines aside
     for name, spec in FD.FEEDS.items():
-        FD.load(new_lines, spec, dedupe=False).write.mode("overwrite").parquet(
+        FD.load(new_lines, spec, dedupe=False).write.parquet(
             f"{warehouse}/staging/{name}/run={run_id}")
-    FD.rejected_lines(new_lines, dedupe=False).write.mode("overwrite").parquet(
+    FD.rejected_lines(new_lines, dedupe=False).write.parquet(
         f"{warehouse}/quarantine/run={run_id}")
     staged = {name: spark.read.parquet(f"{warehouse}/staging/{name}/run={run_id}") for name in FD.FEEDS}
 
@@ -121,16 +123,16 @@ def run_nightly_refresh(spark: SparkSession, books: DataFrame, users: DataFrame,
         "ratings": merge_ratings_keyed(prev["ratings"], staged["ratings"]),
     }
     for table, df in merged.items():
-        df.write.mode("overwrite").parquet(f"{warehouse}/merged/{table}/run={run_id}")
+        df.write.parquet(f"{warehouse}/merged/{table}/run={run_id}")
     current = {t: spark.read.parquet(f"{warehouse}/merged/{t}/run={run_id}") for t in merged}
 
     sections = RP.report_sections(current["ratings"], current["users"], current["books"])
     for name, df in sections.items():
-        df.write.mode("overwrite").parquet(f"{warehouse}/report/{name}/run={run_id}")
-    new_files.write.mode("overwrite").parquet(f"{warehouse}/loaded_files/run={run_id}")
+        df.write.parquet(f"{warehouse}/report/{name}/run={run_id}")
+    new_files.write.parquet(f"{warehouse}/loaded_files/run={run_id}")
     new_files.unpersist()
 
-    write_marker(spark, f"{warehouse}/{COMMITTED}", "\n".join(runs + [run_id]) + "\n")
+    write_marker(spark, f"{warehouse}/{COMMITS}/{time.time_ns():020d}-{run_id}")
     return read_report(spark, warehouse)
 
 

@@ -85,16 +85,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file atomically enough for commit markers."""
+    """Create a small new file (a commit marker); an existing one is an error."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is absent)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(status.getPath().getName() for status in hpath.getFileSystem(conf).listStatus(hpath))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it is absent)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(status.getPath().getName() for status in hpath.getFileSystem(conf).listStatus(hpath))
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a marker written by write_marker, or None if it is absent."""
     if not path_exists(spark, path):

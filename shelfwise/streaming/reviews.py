@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from shelfwise.functions import text as X
 from shelfwise.operators import corpus as C
 from shelfwise.operators import count_nb as NB
 from shelfwise.operators import scoring
-from shelfwise.session import new_run_dir
+from shelfwise.session import list_names, new_run_dir, write_marker
 from shelfwise.sources import tables as S
 from shelfwise.streaming.sinks import BatchTable, read_stream, run_until_drained
 
@@ -75,9 +77,16 @@ def run_review_scoring(spark: SparkSession, train: DataFrame, reviews_path: str,
                        profile: NB.Profile = NB.STANDARD,
                        max_files_per_trigger: int | None = None) -> None:
     """Train and store the model, then score streamed test reviews from the
-    stored tables; each micro-batch appends its predictions."""
-    model_dir = f"{out_dir}/model"
-    NB.save_model(train, model_dir, profile)
+    stored tables; each micro-batch appends its predictions. On a restart the
+    stored model is reused, so the model never changes during the stream."""
+    stored = list_names(spark, f"{out_dir}/model/_commits")
+    if stored:
+        model_dir = f"{out_dir}/model/{stored[0]}"
+    else:
+        name = uuid.uuid4().hex[:12]
+        model_dir = f"{out_dir}/model/{name}"
+        NB.save_model(train, model_dir, profile)
+        write_marker(spark, f"{out_dir}/model/_commits/{name}")
     table = predictions_table(out_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:

@@ -127,3 +127,18 @@ def test_users_upsert_stream_matches_batch(spark, small_dir, scratch_dir):
     users = S.users(spark, small_dir)
     expected = rows_of_spark(U.upsert_users(users, S.feed_lines(spark, small_dir)))
     assert_same_rows(rows_of_spark(SF.current_users(spark, users, out)), expected)
+
+
+def test_replayed_batch_is_read_once(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from shelfwise.streaming.sinks import BatchTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = BatchTable(os.path.join(scratch_dir, "t"), schema)
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.write(spark.createDataFrame([("a", 3)], schema), 1)
+    table.write(spark.createDataFrame([("a", 3)], schema), 1)  # the same batch again after a restart
+    assert table.read(spark).count() == 3
+    assert table.read(spark, before=1).count() == 2
+    assert sorted(map(tuple, table.latest(spark, ["k"]).collect())) == [("a", 3), ("b", 2)]
