@@ -195,17 +195,21 @@ def predictions(train: DataFrame, test: DataFrame, profile: Profile) -> DataFram
 
 MODEL_TERMS = "terms"
 MODEL_CLASSES = "classes"
+MODEL_HOT_TERMS = "hot_terms"
 
 
 def save_model(train: DataFrame, path: str, profile: Profile = STANDARD) -> None:
     """Train once and store the model as two Parquet tables under ``path``
-    (a new folder): ``terms`` (label, term, n, p, log_p) and ``classes``
-    (label_class, bias, default_w, profile)."""
+    (a new folder): ``terms`` (label, term, n, p, log_p), ``classes``
+    (label_class, bias, default_w, profile) and ``hot_terms`` (the most
+    frequent training terms, which scoring salts)."""
     counts = materialize(C.class_term_counts(train, profile.min_len, profile.max_len), "class_term_counts")
     weights_source = _likelihoods(train, counts, profile)
     _, classes = _tables(weights_source, C.class_priors(train), profile)
     weights_source.write.parquet(f"{path}/{MODEL_TERMS}")
     classes.withColumn("profile", F.lit(profile.name)).write.parquet(f"{path}/{MODEL_CLASSES}")
+    scoring.frequent_terms(counts.select("term", F.col("n").alias("mass"))).write.parquet(
+        f"{path}/{MODEL_HOT_TERMS}")
 
 
 def load_model(spark, path: str) -> tuple[DataFrame, DataFrame, Profile]:
@@ -219,10 +223,15 @@ def load_model(spark, path: str) -> tuple[DataFrame, DataFrame, Profile]:
     return weights, classes.drop("profile"), PROFILES[name]
 
 
+def load_hot_terms(spark, path: str) -> DataFrame:
+    """The stored model's most frequent terms."""
+    return spark.read.parquet(f"{path}/{MODEL_HOT_TERMS}")
+
+
 def score_stored(spark, path: str, docs: DataFrame) -> DataFrame:
     """Scores of ``docs`` from a stored model alone, with the prediction
     repeated on every class row of a review."""
     weights, classes, profile = load_model(spark, path)
-    scored = score_with_tables(docs, weights, classes, profile)
+    scored = score_with_tables(docs, weights, classes, profile, load_hot_terms(spark, path))
     best = scoring.predict(scored).select("doc_id", "prediction")
     return scored.join(best, "doc_id").select("doc_id", "label_class", "score", "prediction")

@@ -91,8 +91,9 @@ def run_review_scoring(spark: SparkSession, train: DataFrame, reviews_path: str,
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         weights, classes, prof = NB.load_model(batch.sparkSession, model_dir)
+        hot = NB.load_hot_terms(batch.sparkSession, model_dir)
         test = batch.filter(F.col("split") == C.TEST)
-        predicted = scoring.predict(NB.score_with_tables(test, weights, classes, prof))
+        predicted = scoring.predict(NB.score_with_tables(test, weights, classes, prof, hot))
         table.write(predicted, batch_id)
 
     stream = read_stream(spark, reviews_path, S.REVIEWS_SCHEMA, max_files_per_trigger)
