@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def correct_predictions(predictions: DataFrame) -> DataFrame:
+    """The rows whose prediction equals the label."""
+    return predictions.filter(F.col("prediction") == F.col("label"))
+
+
 def accuracy(predictions: DataFrame, count_name: str = "n_test") -> DataFrame:
     """One row: documents, correct predictions and their share."""
     return predictions.agg(
