@@ -135,29 +135,22 @@ def model_tables(train: DataFrame, profile: Profile) -> tuple[DataFrame, DataFra
 
 
 def scoring_inputs(docs: DataFrame, profile: Profile) -> tuple[DataFrame, DataFrame]:
-    """(docs with mass, doc_terms) for the reviews to score.
+    """(docs, doc_terms) for the reviews to score.
 
-    per_class scores every whitespace token, so a review's mass is its token
-    count, summed from its bag (the text is tokenised once); standard only
-    scores tokens of at least three code points (shorter ones cannot be in
-    its vocabulary) and needs no mass.
+    per_class scores every whitespace token (unlisted ones at the unseen
+    probability); standard only scores tokens of at least three code points,
+    since shorter ones cannot be in its vocabulary.
     """
     min_len = 1 if profile is PER_CLASS else STANDARD.min_len
     bags = C.document_term_counts(docs, min_len).select("doc_id", "term", "tf")
-    if profile is PER_CLASS:
-        totals = bags.groupBy("doc_id").agg(F.sum("tf").alias("mass"))
-        mass = docs.select("doc_id", "label").join(totals, "doc_id", "left").select(
-            "doc_id", "label", F.coalesce(F.col("mass"), F.lit(0)).cast("bigint").alias("mass"))
-    else:
-        mass = docs.select("doc_id", "label", F.lit(0).cast("bigint").alias("mass"))
-    return mass, bags
+    return docs.select("doc_id", "label"), bags
 
 
 def score_with_tables(docs: DataFrame, weights: DataFrame, classes: DataFrame,
                       profile: Profile, hot_terms: DataFrame | None = None) -> DataFrame:
     """Scores (doc_id, label, label_class, score) from model tables."""
-    mass, bags = scoring_inputs(docs, profile)
-    return scoring.score_documents(mass, bags, weights, classes, hot_terms)
+    ids, bags = scoring_inputs(docs, profile)
+    return scoring.score_documents(ids, bags, weights, classes, hot_terms, use_default=profile is PER_CLASS)
 
 
 def hot_terms(counts: DataFrame) -> DataFrame:

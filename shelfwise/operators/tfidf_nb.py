@@ -144,13 +144,9 @@ class TfidfModel:
     def scores(self, docs: DataFrame) -> DataFrame:
         """(doc_id, label, label_class, score) for every review in ``docs``."""
         weights = tfidf_transform(hashing_tf(docs), self.idf)
-        mass = weights.groupBy("doc_id").agg(F.sum("weight").alias("mass"))
-        doc_mass = docs.select("doc_id", "label").join(mass, "doc_id", "left").select(
-            "doc_id", "label", F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass")
-        )
         terms = weights.select("doc_id", F.col("bucket").alias("term"), F.col("weight").alias("tf"))
         w, classes = self.tables()
-        return scoring.score_documents(doc_mass, terms, w, classes, self.hot_buckets)
+        return scoring.score_documents(docs.select("doc_id", "label"), terms, w, classes, self.hot_buckets)
 
     def predictions(self, docs: DataFrame) -> DataFrame:
         return scoring.predict(self.scores(docs))
