@@ -142,3 +142,27 @@ def test_replayed_batch_is_read_once(spark, scratch_dir):
     assert table.read(spark).count() == 3
     assert table.read(spark, before=1).count() == 2
     assert sorted(map(tuple, table.latest(spark, ["k"]).collect())) == [("a", 3), ("b", 2)]
+
+
+def test_compaction_keeps_contents(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from shelfwise.streaming.sinks import BatchTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = BatchTable(os.path.join(scratch_dir, "t"), schema)
+    for i, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]):
+        table.write(spark.createDataFrame(rows, schema), i)
+    before = sorted(map(tuple, table.latest(spark, ["k"]).collect()))
+    assert table.compact(spark, ["k"]) == 2
+    table.write(spark.createDataFrame([("b", 7)], schema), 3)
+    after = sorted(map(tuple, table.latest(spark, ["k"]).collect()))
+    assert before == [("a", 2), ("b", 1), ("c", 5)]
+    assert after == [("a", 2), ("b", 7), ("c", 5)]
+    assert table.read(spark, before=2).count() == 3
+    log = BatchTable(os.path.join(scratch_dir, "log"), schema)
+    for i in range(3):
+        log.write(spark.createDataFrame([("x", i)], schema), i)
+    log.compact(spark)
+    log.write(spark.createDataFrame([("x", 9)], schema), 3)
+    assert sorted(r.n for r in log.read(spark).collect()) == [0, 1, 2, 9]
