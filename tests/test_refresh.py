@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import report as RP
@@ -20,8 +21,9 @@ def _inputs(spark, folder):
             S.feed_lines(spark, folder))
 
 
-def test_refresh_merges_like_the_upserts_and_reruns_idempotently(spark, small_dir, scratch_dir):
-    books, users, ratings, feed = _inputs(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_refresh_merges_like_the_upserts_and_reruns_idempotently(spark, request, folder, scratch_dir):
+    books, users, ratings, feed = _inputs(spark, request.getfixturevalue(folder))
     wh = os.path.join(scratch_dir, "wh")
     first = rows_of_spark(refresh.run_nightly_refresh(spark, books, users, ratings, feed, wh))
     merged_users = rows_of_spark(refresh.read_merged(spark, wh, "users"))
