@@ -156,3 +156,14 @@ def test_split_fields_edge_cases(spark):
     got = {r.line_id: r.fields for r in FO.delimited_scan(df).collect()}
     for i, c in enumerate(cases):
         assert got[i] == REF.split_line(c), c
+
+
+def test_staging_jobs_write_the_tables_they_return(spark, small_dir):
+    from shelfwise.plans import jobs
+
+    for stage, spec in ((jobs.stage_users, FD.USERS), (jobs.stage_books, FD.BOOKS),
+                        (jobs.stage_ratings, FD.RATINGS)):
+        staged = stage(spark, small_dir)
+        assert_same_rows(rows_of_spark(staged), rows_of_spark(FD.load(S.feed_lines(spark, small_dir), spec)))
+    assert_same_rows(rows_of_spark(jobs.quarantine_exports(spark, small_dir)),
+                     rows_of_spark(FD.rejected_lines(S.feed_lines(spark, small_dir))))
