@@ -136,7 +136,7 @@ WINNER_SCHEMA = T.StructType([
 
 
 def winners_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/users_current", WINNER_SCHEMA)
+    return BatchTable(f"{out_dir}/users_current", WINNER_SCHEMA, key=["user_id"])
 
 
 def run_users_upsert(spark: SparkSession, feed_path: str, out_dir: str,

@@ -33,11 +33,11 @@ PREDICTIONS_SCHEMA = T.StructType([
 
 
 def term_stats_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/class_term_stats", TERM_STATS_SCHEMA)
+    return BatchTable(f"{out_dir}/class_term_stats", TERM_STATS_SCHEMA, key=["label", "term"])
 
 
 def predictions_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
+    return BatchTable(f"{out_dir}/predictions", PREDICTIONS_SCHEMA, key=["doc_id"])
 
 
 def run_class_term_counts(spark: SparkSession, reviews_path: str, out_dir: str,

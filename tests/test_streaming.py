@@ -166,3 +166,17 @@ def test_compaction_keeps_contents(spark, scratch_dir):
     log.compact(spark)
     log.write(spark.createDataFrame([("x", 9)], schema), 3)
     assert sorted(r.n for r in log.read(spark).collect()) == [0, 1, 2, 9]
+
+
+def test_automatic_compaction_during_a_stream(spark, small_dir, scratch_dir, monkeypatch):
+    from shelfwise.streaming import sinks
+
+    chunks = _chunks(small_dir, "ratings", 5)
+    landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _land(chunks, landing, 0, 5)
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    SR.run_rating_histogram(spark, landing, out, max_files_per_trigger=1)
+    assert SR.histogram_table(out).snapshot(spark) is not None
+    expected = [(r.book_rating, "implicit" if r.book_rating == 0 else "explicit", r.n_ratings)
+                for r in R.rating_histogram(S.ratings(spark, small_dir)).collect()]
+    assert_same_rows(rows_of_spark(SR.current_histogram(spark, out)), expected)
