@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 #: Characters of text worked on at once; one longer text makes a batch of its own.
 BATCH_CHARS = 2_000_000
@@ -33,7 +34,8 @@ def map_texts(
 
     Null texts arrive as empty ones. ``schema`` describes the made columns.
     """
-    rows = docs.select(*keys, F.coalesce("text", F.lit("")).alias("text"))
+    named = [docs[key].alias(f"key{i}") for i, key in enumerate(keys)]
+    rows = docs.select(*named, F.coalesce(docs["text"], F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
@@ -41,8 +43,8 @@ def map_texts(
             columns = [batch.column(i) for i in range(len(keys))] + list(made.values())
             yield pa.RecordBatch.from_arrays(columns, [*keys, *made])
 
-    kinds = [f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in keys]
-    return rows.mapInArrow(run, ", ".join([*kinds, schema]))
+    fields = [StructField(key, docs.schema[key].dataType) for key in keys]
+    return rows.mapInArrow(run, StructType([*fields, *StructType.fromDDL(schema)]))
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:

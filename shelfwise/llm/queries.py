@@ -6,16 +6,33 @@ the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_dedup, near_dedup, secrets
+from shelfwise.llm import (
+    byte_bpe,
+    exact_dedup,
+    near_dedup,
+    packing,
+    secrets,
+    sharding,
+    token_counts,
+    top_products,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the copy of its text that stays and how many copies there are."""
     report = exact_dedup.duplicate_report(_table(spark, data_dir, "documents"))
@@ -48,3 +65,49 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the smallest document id of its class of near-duplicates."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of the tokenised documents with its place in a training sequence."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document; shards are balanced by bytes."""
+    placed = sharding.assign_shards(_table(spark, data_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest products of every fiftieth vector with all other vectors."""
+    vectors = top_products.scaled_vectors(_table(spark, data_dir, "embeddings"))
+    return top_products.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model fitted on four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = toxicity.fit_labelled(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_texts(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
