@@ -11,9 +11,9 @@ a fixed number of darts, where plain MinHash costs n hashes per coordinate.
 Texts that agree on all rows of a band share a bucket. Candidate pairs from the
 buckets are checked by their exact similarity, and the confirmed links are
 joined into classes. Pairs inside a bucket are never listed in full unless the
-bucket is small: a large bucket is compared with one leader per round, and
-rounds with other leaders go on among its members that are not yet in one
-class, until a round finds no link. Equal word sequences are collapsed first.
+bucket is small: the members of a large bucket are compared with a few leaders
+per round, and rounds with other leaders go on among members that are not yet in
+one class, until a round finds no link. Equal word sequences are collapsed first.
 
 Words are runs of letters, digits and underscores in lower case. A text of
 fewer words than a shingle takes is one shingle. Texts without words are
@@ -29,7 +29,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import lists, map_texts
@@ -42,6 +42,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 #: A bucket of up to so many texts is compared pair by pair.
 SMALL_BUCKET = 12
+#: In a larger bucket every text is compared with so many others per round.
+LEADERS = 16
 
 WORD = re.compile(r"\w+")
 _WORDS_KEPT = 300_000
@@ -198,15 +200,26 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 
 
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with the leader that this turn draws."""
-    drawn = F.min(F.struct(F.xxhash64(F.col("node"), F.lit(turn)).alias("draw"), "node", "class"))
-    leader = members.groupBy("bucket").agg(drawn.alias("leader")).select("bucket", "leader.node", "leader.class")
-    leader = leader.withColumnsRenamed({"node": "first", "class": "first_class"})
-    return members.join(leader, "bucket").where("class != first_class").select(
-        F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")
+    """Pairs of each bucket's members with the leaders that this turn draws.
+
+    The classes in a bucket are dealt into ``LEADERS`` groups and each group
+    sends one member, so a text meets at most so many others per bucket.
+    """
+    group = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)).alias("group")
+    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class", "length")).alias("leader")
+    leaders = members.groupBy("bucket", group).agg(drawn).select("bucket", "leader")
+    return (
+        members.join(leaders, "bucket")
+        .where((F.col("class") != F.col("leader.class")) & _long_enough(F.col("length"), F.col("leader.length")))
+        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
     )
 
 
+def _long_enough(x: Column, y: Column) -> Column:
+    """Whether sets of these sizes can reach the similarity at all."""
+    return F.least(x, y) >= SIMILARITY * F.greatest(x, y)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and class_id, the smallest id of its class.
 
@@ -227,13 +240,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = docs.select("doc_id", "text").join(involved, docs["doc_id"] == involved["node"], "left_semi")
     sets = materialize(_shingle_sets(known), "shingle-sets")
 
+    members = members.join(sets.select("node", F.size("shingles").alias("length")), "node")
     small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(
-        F.array_sort(F.collect_set("node")).alias("nodes")
+        F.array_sort(F.collect_set(F.struct("node", "length"))).alias("nodes")
+    )
+    pairs = (
+        small.select(F.posexplode("nodes").alias("at", "x"), "nodes")
+        .select("x", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(SMALL_BUCKET))).alias("y"))
+        .where(_long_enough(F.col("x.length"), F.col("y.length")))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
-    pairs = small.select(F.posexplode("nodes").alias("at", "a"), "nodes").select(
-        "a", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(SMALL_BUCKET))).alias("b")
+    large = materialize(
+        members.where(F.col("size") > SMALL_BUCKET).select("bucket", "node", "length", F.col("node").alias("class")),
+        "large-buckets",
     )
-    large = members.where(F.col("size") > SMALL_BUCKET).select("bucket", "node").withColumn("class", F.col("node"))
     pairs = pairs.unionByName(_leaders(large, 0)).distinct()
     links = materialize(similar_pairs(pairs, sets), "links")
     classes = connected_components(links)
