@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
@@ -170,8 +170,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> Da
     numbers = materialize(buckets.select("at", F.row_number().over(order).alias("bucket")), "bucket-numbers")
     buckets = buckets.join(numbers, "at")
 
-    blocks = _packed(queries.withColumn("bound", open_bound), width, QUERIES).withColumn("bucket", F.lit(1))
-    first = materialize(_search(blocks, buckets, width, best), "products")
+    def for_buckets(first: int, last: int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("bucket")
+
+    blocks = _packed(queries.withColumn("bound", open_bound), width, QUERIES)
+    first = materialize(_search(blocks.select("*", for_buckets(1, 1)), buckets, width, best), "products")
     bounds = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
     bounded = queries.join(bounds, queries["vec_id"] == bounds["query_id"], "left").withColumn(
         "bound", F.when(F.col("n") >= best, F.col("least").cast("double")).otherwise(open_bound)
@@ -179,8 +182,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> Da
     last = numbers.count()
     found = first
     if last > 1:
-        each = F.explode(F.sequence(F.lit(2), F.lit(last))).alias("bucket")
-        found = found.unionByName(_search(_packed(bounded, width, QUERIES).select("*", each), buckets, width, best))
+        blocks = _packed(bounded, width, QUERIES).select("*", for_buckets(2, last))
+        found = found.unionByName(_search(blocks, buckets, width, best))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= best)
