@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 # One field: starts at the beginning of the line or right after a ';', and is
 # either a complete double-quoted string followed by ';' or the end, or any
-# run of characters other than ';'.
-FIELD_PATTERN = r'(?:^|(?<=;))("(?:[^"\\]|\\.)*"(?=;|\z)|[^;]*)'
-QUOTED_FIELD = r'^"(?:[^"\\]|\\.)*"\z'
+# run of characters other than ';'. The loops never give back what they took
+# (*+), so a field may have any length.
+FIELD_PATTERN = r'(?:^|(?<=;))("(?:[^"\\]|\\.)*+"(?=;|\z)|[^;]*)'
+QUOTED_FIELD = r'^"(?:[^"\\]|\\.)*+"\z'
 NULL_TOKEN = "NULL"
 
 

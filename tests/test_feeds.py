@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.functions.fields import split_fields
 from shelfwise.operators import feeds as FO
 from shelfwise.operators import upserts as U
+from shelfwise.sources import dumps
 from shelfwise.sources import feeds as FD
 from shelfwise.sources import tables as S
 from tests import plain_parser as REF
@@ -167,3 +170,18 @@ def test_staging_jobs_write_the_tables_they_return(spark, small_dir):
         assert_same_rows(rows_of_spark(staged), rows_of_spark(FD.load(S.feed_lines(spark, small_dir), spec)))
     assert_same_rows(rows_of_spark(jobs.quarantine_exports(spark, small_dir)),
                      rows_of_spark(FD.rejected_lines(S.feed_lines(spark, small_dir))))
+
+
+def test_very_long_quoted_fields_are_split_whole(spark):
+    """Invented lines with fields far longer than any real title."""
+    title, escaped = "t" * 1_000_000, '\\"' * 100_000
+    lines = spark.createDataFrame([(f'"1";"{title}";"{escaped}";x',)], "line string")
+    fields = lines.select(split_fields(F.col("line")).alias("f")).first().f
+    assert fields == ["1", title, '"' * 100_000, "x"]
+
+
+def test_dump_lines_with_control_characters_stay_whole(spark, scratch_dir):
+    """An invented dump whose second field holds the reader's separator."""
+    with open(f"{scratch_dir}/dump.csv", "w") as file:
+        file.write('"a";"b"\n"1";"x\x01y;\x01z"\n"2";"plain"\n')
+    assert {r.line for r in dumps.read_lines(spark, scratch_dir).collect()} == {'"1";"x\x01y;\x01z"', '"2";"plain"'}
