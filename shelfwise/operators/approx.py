@@ -81,6 +81,13 @@ def heavy_hitter_books(ratings: DataFrame, min_share: float = 0.01) -> DataFrame
 def sample_ratings_by_rating(ratings: DataFrame, implicit_fraction: float = 0.01,
                              explicit_fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Stratified Bernoulli sample: each row kept independently with its
-    stratum's fraction (implicit ratings vs. each explicit value)."""
+    stratum's fraction (implicit ratings vs. each explicit value).
+
+    ``ratings`` is read from files. A row's draw is a hash of the seed, its file
+    and its place there, so a seed gives the same sample however the files are
+    split among tasks.
+    """
     fraction = F.when(F.col("book_rating") == 0, F.lit(implicit_fraction)).otherwise(F.lit(explicit_fraction))
-    return ratings.filter(F.rand(seed) < fraction).select("user_id", "isbn", "book_rating")
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.shiftrightunsigned(place, 11) * F.lit(2.0**-53)
+    return ratings.filter(draw < fraction).select("user_id", "isbn", "book_rating")

@@ -84,3 +84,13 @@ def test_hash_bucket_is_md5_prefix(spark):
     got = {r.term: r.b for r in df.select("term", X.term_bucket("term").alias("b")).collect()}
     for t in terms:
         assert got[t] == int(hashlib.md5(t.encode("utf-8")).hexdigest()[:8], 16) % (1 << 20)
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, small_dir):
+    found = []
+    for size in ("128m", "64k"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(sorted(map(tuple, A.sample_ratings_by_rating(S.ratings(spark, small_dir), seed=7).collect())))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1] and found[0]
