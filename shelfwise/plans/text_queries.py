@@ -15,12 +15,11 @@ from shelfwise.operators import corpus as C
 from shelfwise.operators import count_nb as NB
 from shelfwise.operators import evaluation as E
 from shelfwise.operators import tfidf_nb as TF
-from shelfwise.session import spread
 from shelfwise.sources import tables as S
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(S.reviews(spark, data_dir))
+    return S.reviews(spark, data_dir)
 
 
 def _splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -105,16 +105,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in hpath.getFileSystem(conf).listStatus(hpath))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it is absent)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return sorted(status.getPath().getName() for status in hpath.getFileSystem(conf).listStatus(hpath))
-
-
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a marker written by write_marker, or None if it is absent."""
     if not path_exists(spark, path):
@@ -147,16 +137,3 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has
-    cores, so CPU-heavy per-row work (tokenising long texts) uses them all.
-
-    A table stored as one large row group is read by one task; on a cluster
-    reading many files the scan is already wide and this returns ``df``.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -61,13 +61,3 @@ def test_row_level_rating_joins_are_salted(spark, tiny_dir):
     for query in (rating_queries.ratings_with_location, rating_queries.ratings_with_author):
         plan = query(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "_salt" in plan and "xxhash64" in plan
-
-
-def test_spread_leaves_wide_scans_alone(spark):
-    from shelfwise.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
