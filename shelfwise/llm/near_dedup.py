@@ -41,9 +41,9 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share no bucket with a probability of about 3e-6.
 BANDS, ROWS = 32, 5
 #: A bucket of up to so many texts is compared pair by pair.
-SMALL_BUCKET = 12
+SMALL_BUCKET = 32
 #: In a larger bucket every text is compared with so many others per round.
-LEADERS = 16
+LEADERS = 8
 
 WORD = re.compile(r"\w+")
 _WORDS_KEPT = 300_000
@@ -202,12 +202,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of each bucket's members with the leaders that this turn draws.
 
-    The classes in a bucket are dealt into ``LEADERS`` groups and each group
-    sends one member, so a text meets at most so many others per bucket.
+    The first turn draws one leader per bucket, later ones up to ``LEADERS``. A
+    class that holds most of a bucket is only compared where others meet it.
     """
-    group = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)).alias("group")
+    group = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS if turn else 1)).alias("group")
     drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class", "length")).alias("leader")
     leaders = members.groupBy("bucket", group).agg(drawn).select("bucket", "leader")
+    if turn:
+        sizes = members.groupBy("bucket", "class").count()
+        main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class")).alias("main"), F.sum("count").alias("all"))
+        members = members.join(main, "bucket").where("class != main.class or 2 * main.count <= all")
     return (
         members.join(leaders, "bucket")
         .where((F.col("class") != F.col("leader.class")) & _long_enough(F.col("length"), F.col("leader.length")))
