@@ -29,7 +29,7 @@ _EXACT = regex.compile(SPLIT)
 #: The same for texts in which all numerals are decimal digits and white space is no control separator.
 _QUICK = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Encoded pre-tokens remembered by a task, and the longest one worth it.
-_KEPT, _KEPT_CHARS = 400_000, 32
+_KEPT, _KEPT_CHARS = 600_000, 32
 
 
 def _unusual() -> re.Pattern[str]:
@@ -52,52 +52,51 @@ def merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if token in ranks:
         return [ranks[token]]
-    size = len(token)
+    size, rank_of = len(token), ranks.get
     after, before = list(range(1, size + 2)), list(range(-1, size))
-    pair = [ranks.get(token[i : i + 2], -1) for i in range(size)]
-    pair[-1] = -1
+    pair = [rank_of(token[i : i + 2], -1) for i in range(size - 1)]
+    pair.append(-1)
     buckets: dict[int, list[int]] = {}
-    marks: dict[int, int] = {}
-    words = 0
-    fresh = [(rank, at) for at, rank in enumerate(pair) if rank >= 0]
-    while True:
-        for rank, at in fresh:
-            if rank in buckets:
-                heappush(buckets[rank], at)
-            else:
-                buckets[rank] = [at]
-                word = rank >> 8
-                marks[word] = marks.get(word, 0) | 1 << (rank & 255)
-                words |= 1 << word
-        if not words:
-            break
+    marks, words = [0] * (len(ranks) // 256 + 1), 0
+    for at, rank in enumerate(pair):
+        if rank in buckets:
+            buckets[rank].append(at)
+        elif rank >= 0:
+            buckets[rank] = [at]
+            marks[rank >> 8] |= 1 << (rank & 255)
+            words |= 1 << (rank >> 8)
+    while words:
         word = (words & -words).bit_length() - 1
         mark = marks[word]
         rank = word << 8 | (mark & -mark).bit_length() - 1
         bucket = buckets[rank]
-        at = heappop(bucket)
-        if not bucket:
+        if len(bucket) > 1:
+            at = heappop(bucket)
+        else:
+            at = bucket[0]
             del buckets[rank]
             marks[word] = mark = mark & (mark - 1)
             if not mark:
                 words &= words - 1
-        fresh = []
         if pair[at] != rank:
             continue
         gone = after[at]
         end = after[at] = after[gone]
         pair[gone] = pair[at] = -1
+        left = before[at]
+        changed = (at,) if left < 0 else (left, at)
         if end < size:
             before[end] = at
-            found = ranks.get(token[at : after[end]])
-            if found is not None:
-                pair[at] = found
-                fresh.append((found, at))
-        left = before[at]
-        if left >= 0:
-            pair[left] = found = ranks.get(token[left:end], -1)
-            if found >= 0:
-                fresh.append((found, left))
+        else:
+            changed = changed[:-1]
+        for at in changed:
+            pair[at] = rank = rank_of(token[at : after[after[at]]], -1)
+            if rank in buckets:
+                heappush(buckets[rank], at)
+            elif rank >= 0:
+                buckets[rank] = [at]
+                marks[rank >> 8] |= 1 << (rank & 255)
+                words |= 1 << (rank >> 8)
     ids, at = [], 0
     while at < size:
         ids.append(ranks[token[at : after[at]]])
@@ -117,9 +116,7 @@ class ByteBpe(dict):
     def __missing__(self, part: str) -> bytes:
         ids = merge(part.encode(), self.ranks)
         ids = pack(f"<{len(ids)}I", *ids)
-        if len(part) <= _KEPT_CHARS:
-            if len(self) >= _KEPT:
-                self.clear()
+        if len(part) <= _KEPT_CHARS and len(self) < _KEPT:  # frequent ones come early
             self[part] = ids
         return ids
 
