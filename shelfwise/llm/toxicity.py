@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,14 @@ def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(counts)), made)
     turn = np.arange(len(text)) - np.repeat(np.cumsum(made) - made, made)
     inside = turn[:, None] * STRIDE + np.arange(WINDOW)
-    return np.where(inside < counts[text][:, None], inside + (np.cumsum(counts) - counts)[text][:, None], -1), text
+    places = np.where(inside < counts[text][:, None], inside + (np.cumsum(counts) - counts)[text][:, None], -1)
+    return places.astype(np.int32), text
+
+
+def only_used(table: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the table that the places name, and the places among those."""
+    used, local = np.unique(places, return_inverse=True)
+    return table[used[used >= 0]], local.reshape(places.shape) - (used[0] < 0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -140,13 +148,16 @@ class Network:
             states.append(state)
         return states
 
-    def logits(self, table: np.ndarray, places: np.ndarray, keep: dict | None = None) -> np.ndarray:
-        """One logit per window, whose words are rows of ``table``; -1 is padding."""
-        w = self.weights
-        table = np.concatenate([table, np.zeros((1, table.shape[1]), np.float32)])
-        states = []
+    def given(self, table: np.ndarray) -> dict[str, np.ndarray]:
+        """What each word adds to the gates of both directions; the last row is padding."""
+        w, padding = self.weights, np.zeros((1, table.shape[1]), np.float32)
+        return {way: np.concatenate([table, padding]) @ w[f"{way}_in"] + w[f"{way}_bias"] for way in "fb"}
+
+    def logits(self, words: dict[str, np.ndarray], places: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        """One logit per window, whose words are rows of what ``given`` made; -1 is padding."""
+        w, states = self.weights, []
         for way in "fb":
-            given = table @ w[f"{way}_in"] + w[f"{way}_bias"]
+            given = words[way]
             order = places.T if way == "f" else places.T[::-1]
             kept: list | None = None if keep is None else []
             found = self._read(way, [given[at] for at in order], kept)
@@ -166,7 +177,7 @@ class Network:
     def gradients(self, table: np.ndarray, places: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log loss for each weight."""
         w, h, keep = self.weights, self.hidden, {}
-        wrong = (_sigmoid(self.logits(table, places, keep)) - labels) / len(labels)
+        wrong = (_sigmoid(self.logits(self.given(table), places, keep)) - labels) / len(labels)
         both, share = keep["both"], keep["share"]
         found = {"out": keep["pooled"].T @ wrong, "bias": wrong.sum(keepdims=True)}
         pooled = wrong[:, None] * w["out"]
@@ -208,7 +219,10 @@ class ToxicityModel:
         """The highest window logit of each text; ``rows`` gives the table row of every word."""
         places, text = windows_of(counts)
         places = np.append(rows, -1)[places]
-        parts = [self.network.logits(table, places[at : at + CHUNK]) for at in range(0, len(places), CHUNK)]
+        parts = []
+        for at in range(0, len(places), CHUNK):
+            some, local = only_used(table, places[at : at + CHUNK])
+            parts.append(self.network.logits(self.network.given(some), local))
         starts = np.flatnonzero(np.diff(text, prepend=-1))
         return np.maximum.reduceat(np.concatenate(parts), starts) if len(text) else np.zeros(0)
 
@@ -265,25 +279,26 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         constant = Network(seed=seed)
         blank = np.zeros(1 << TABLE_BITS, np.float32)
         return ToxicityModel(Evidence(blank, blank), constant, (0.0, 20.0 if len(toxic) and toxic.all() else -20.0))
-    words = [WORD.findall(text.lower()) for text in texts]
-    parts = []
-    for each in words:
-        whole, grams, _ = word_parts(sorted(set(each))) if each else (np.zeros(0, int),) * 3
-        parts.append((np.unique(whole), np.unique(grams)))
+    # Each text is kept as its distinct words and their order, which takes far less memory than its words.
+    distinct, sequences, parts = [], [], []
+    for text in texts:
+        own: dict[str, int] = {}
+        order = [own.setdefault(intern(word), len(own)) for word in WORD.findall(text.lower())]
+        distinct.append(list(own))
+        sequences.append(np.array(order, np.int32))
+        whole, grams, _ = word_parts(distinct[-1]) if own else (np.zeros(0, np.int64),) * 3
+        parts.append((np.unique(whole).astype(np.int32), np.unique(grams).astype(np.int32)))
     fold = draw.permutation(len(texts)) % FOLDS
-    table, rows, counts = [np.zeros((0, 3), np.float32)], [np.zeros(0, np.int64)], np.array([len(w) for w in words])
+    table, counts = [np.zeros((0, 3), np.float32)], np.array([len(s) for s in sequences])
     made = 0
     for k in range(FOLDS):
         others = np.flatnonzero(fold != k)
         evidence = _evidence([parts[i] for i in others], toxic[others])
         for i in np.flatnonzero(fold == k):
-            distinct = {w: at for at, w in enumerate(dict.fromkeys(words[i]))}
-            table.append(evidence.of(list(distinct)))
-            rows.append(np.array([i, *[made + distinct[w] for w in words[i]]], np.int64))
-            made += len(distinct)
-    inputs = np.concatenate(table)
-    by_text = {int(r[0]): r[1:] for r in rows if len(r)}
-    flat = np.concatenate([by_text[i] for i in range(len(texts))])
+            table.append(evidence.of(distinct[i]))
+            sequences[i] = sequences[i] + np.int32(made)
+            made += len(distinct[i])
+    inputs, flat = np.concatenate(table), np.concatenate(sequences)
     places, text = windows_of(counts)
     places = np.append(flat, -1)[places]
     strength = np.append(inputs.max(axis=1), -9)[places].max(axis=1) + draw.random(len(places)) * 1e-3
@@ -297,9 +312,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
 
     def gradients(step: int) -> dict[str, np.ndarray]:
         some = draw.integers(0, len(chosen), BATCH)
-        near, back = np.unique(places[chosen[some]], return_inverse=True)
-        back = back.reshape(BATCH, WINDOW) - (near[0] == -1)
-        return network.gradients(inputs[near[near >= 0]], back, labels[some])
+        return network.gradients(*only_used(inputs, places[chosen[some]]), labels[some])
 
     _descend(network.weights, gradients, STEPS, RATE)
     model = ToxicityModel(_evidence(parts, toxic), network)
@@ -327,8 +340,8 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
         .limit(most)
     )
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-    found = sorted(rows.select("doc_id", "toxic", "text").collect())
-    return fit([row.text for row in found], np.array([row.toxic > 0 for row in found], bool))
+    found = sorted(map(tuple, rows.select("doc_id", "toxic", "text").collect()))
+    return fit([text for _, _, text in found], np.array([toxic > 0 for _, toxic, _ in found], bool))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, keys: list[str], name: str = "score") -> DataFrame:
