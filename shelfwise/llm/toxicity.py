@@ -13,7 +13,9 @@ a text without words scores like a window of padding.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from sys import intern
 
@@ -340,8 +342,15 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
         .limit(most)
     )
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-    found = sorted(map(tuple, rows.select("doc_id", "toxic", "text").collect()))
-    return fit([text for _, _, text in found], np.array([toxic > 0 for _, toxic, _ in found], bool))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        model = fit([text for _, _, text in found], np.array([toxic > 0 for _, toxic, _ in found], bool))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # One task holds the bounded sample, so the driver only receives the fitted model.
+    fitted = rows.select("doc_id", "toxic", "text").repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else fit([], np.zeros(0, bool))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, keys: list[str], name: str = "score") -> DataFrame:
