@@ -29,6 +29,13 @@ def _pull_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _all_settled(links: DataFrame) -> bool:
+    """Whether every node b hangs on one node a that hangs on no other."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "b")
+    hung = ends.groupBy("node").agg(F.count_if(F.col("node") == F.col("b")).alias("up"), F.count("*").alias("all"))
+    return not hung.agg(F.count_if(F.expr("up > 1 or (up = 1 and `all` > 1)"))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Per linked node: node and class, the smallest node it is connected to.
 
@@ -37,12 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain.
     """
     links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-    before = None
-    while True:
+    settled = False
+    while not settled:
         links = materialize(_pull_to_smallest(_pull_to_smallest(links, True), False), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        settled = _all_settled(links)
     tops = links.select(F.col("a").alias("node"), F.col("a").alias("class")).distinct()
     return links.select(F.col("b").alias("node"), F.col("a").alias("class")).unionByName(tops)

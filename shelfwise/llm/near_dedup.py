@@ -254,24 +254,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(_long_enough(F.col("x.length"), F.col("y.length")))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
-    large = materialize(
-        members.where(F.col("size") > SMALL_BUCKET).select("bucket", "node", "length", F.col("node").alias("class")),
-        "large-buckets",
-    )
-    pairs = pairs.unionByName(_leaders(large, 0)).distinct()
-    links = materialize(similar_pairs(pairs, sets), "links")
-    classes = connected_components(links)
+    large = members.where(F.col("size") > SMALL_BUCKET).groupBy("node", "length")
+    large = materialize(large.agg(F.collect_set("bucket").alias("buckets")), "large-buckets")
+    alone = large.select("node", "length", F.col("node").alias("class"), F.explode("buckets").alias("bucket"))
+    pairs = pairs.unionByName(_leaders(alone, 0)).distinct()
+    classes = connected_components(materialize(similar_pairs(pairs, sets), "links"))
     turn = 1
     while True:
         # Only buckets whose members are not yet in one class need another leader.
-        grouped = large.drop("class").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+        grouped = large.join(classes, "node", "left").select(
+            "node", "length", F.coalesce("class", "node").alias("class"), F.explode("buckets").alias("bucket")
+        )
         split = grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        unsettled = grouped.join(split.where("low != high").select("bucket"), "bucket", "left_semi")
+        split = split.where("low != high").select("bucket")
+        unsettled = materialize(grouped.join(split, "bucket", "left_semi"), "unsettled-buckets")
         found = materialize(similar_pairs(_leaders(unsettled, turn).distinct(), sets), "links")
         if found.isEmpty():
             break
-        links = links.unionByName(found)
-        classes = connected_components(links)
+        known_links = classes.select(F.col("class").alias("a"), F.col("node").alias("b"))
+        classes = connected_components(known_links.unionByName(found))
         turn += 1
     by_node = copies.join(classes, "node", "left")
     return by_node.select("doc_id", F.coalesce("class", "node").alias("class_id")).unionByName(
