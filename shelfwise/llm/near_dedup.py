@@ -224,6 +224,10 @@ def _long_enough(x: Column, y: Column) -> Column:
     return F.least(x, y) >= SIMILARITY * F.greatest(x, y)
 
 
+def _as_links(classes: DataFrame) -> DataFrame:
+    return classes.select(F.col("class").alias("a"), F.col("node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and class_id, the smallest id of its class.
 
@@ -245,20 +249,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(_shingle_sets(known), "shingle-sets")
 
     members = members.join(sets.select("node", F.size("shingles").alias("length")), "node")
-    small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(
-        F.array_sort(F.collect_set(F.struct("node", "length"))).alias("nodes")
+    large = members.where(F.col("size") > SMALL_BUCKET).groupBy("node", "length")
+    large = materialize(large.agg(F.collect_set("bucket").alias("buckets")), "large-buckets")
+    alone = large.select("node", "length", F.col("node").alias("class"), F.explode("buckets").alias("bucket"))
+    classes = connected_components(materialize(similar_pairs(_leaders(alone, 0).distinct(), sets), "links"))
+
+    # Texts that a large bucket has put into one class need no comparison in a small one.
+    small = members.where(F.col("size") <= SMALL_BUCKET).join(classes, "node", "left").groupBy("bucket").agg(
+        F.array_sort(F.collect_set(F.struct("node", "length", F.coalesce("class", "node").alias("class")))).alias("nodes")
     )
     pairs = (
         small.select(F.posexplode("nodes").alias("at", "x"), "nodes")
         .select("x", F.explode(F.slice("nodes", F.col("at") + 2, F.lit(SMALL_BUCKET))).alias("y"))
-        .where(_long_enough(F.col("x.length"), F.col("y.length")))
+        .where((F.col("x.class") != F.col("y.class")) & _long_enough(F.col("x.length"), F.col("y.length")))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
-    large = members.where(F.col("size") > SMALL_BUCKET).groupBy("node", "length")
-    large = materialize(large.agg(F.collect_set("bucket").alias("buckets")), "large-buckets")
-    alone = large.select("node", "length", F.col("node").alias("class"), F.explode("buckets").alias("bucket"))
-    pairs = pairs.unionByName(_leaders(alone, 0)).distinct()
-    classes = connected_components(materialize(similar_pairs(pairs, sets), "links"))
+    found = materialize(similar_pairs(pairs.distinct(), sets), "links")
+    classes = connected_components(_as_links(classes).unionByName(found))
     turn = 1
     while True:
         # Only buckets whose members are not yet in one class need another leader.
@@ -271,8 +278,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = materialize(similar_pairs(_leaders(unsettled, turn).distinct(), sets), "links")
         if found.isEmpty():
             break
-        known_links = classes.select(F.col("class").alias("a"), F.col("node").alias("b"))
-        classes = connected_components(known_links.unionByName(found))
+        classes = connected_components(_as_links(classes).unionByName(found))
         turn += 1
     by_node = copies.join(classes, "node", "left")
     return by_node.select("doc_id", F.coalesce("class", "node").alias("class_id")).unionByName(
