@@ -10,10 +10,15 @@ a fixed number of darts, where plain MinHash costs n hashes per coordinate.
 
 Texts that agree on all rows of a band share a bucket. Candidate pairs from the
 buckets are checked by their exact similarity, and the confirmed links are
-joined into classes. Pairs inside a bucket are never listed in full unless the
-bucket is small: the members of a large bucket are compared with a few leaders
-per round, and rounds with other leaders go on among members that are not yet in
-one class, until a round finds no link. Equal word sequences are collapsed first.
+joined into classes. Equal word sequences are collapsed first.
+
+Pairs inside a bucket are listed in full only where the bucket is small. The
+members of a large bucket are first compared with its most central text, which
+joins most of them into one class. The links that this leaves out are found by
+their rare shingles: with all shingles put in one order, rare ones first, two
+similar texts must share one among the first few of each. So only texts of
+different classes that share such a shingle are compared, and no link between
+texts of a common bucket is lost.
 
 Words are runs of letters, digits and underscores in lower case. A text of
 fewer words than a shingle takes is one shingle. Texts without words are
@@ -42,8 +47,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 #: A bucket of up to so many texts is compared pair by pair.
 SMALL_BUCKET = 32
-#: In a larger bucket every text is compared with so many others per round.
-LEADERS = 8
+#: Shingles are counted in so many cells to tell rare ones from common ones.
+COUNT_CELLS = 1 << 18
 
 WORD = re.compile(r"\w+")
 _WORDS_KEPT = 300_000
@@ -199,23 +204,80 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
     return both.where((fewest >= similarity * most) & (shared >= similarity * (fewest + most - shared))).select("a", "b")
 
 
-def _leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with the leaders that this turn draws.
+def _central(large: DataFrame) -> DataFrame:
+    """Per bucket: its central text and the length of its shortest set.
 
-    The first turn draws one leader per bucket, later ones up to ``LEADERS``. A
-    class that holds most of a bucket is only compared where others meet it.
+    The central text is the one that meets the most others in all its buckets.
     """
-    group = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS if turn else 1)).alias("group")
-    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class", "length")).alias("leader")
-    leaders = members.groupBy("bucket", group).agg(drawn).select("bucket", "leader")
-    if turn:
-        sizes = members.groupBy("bucket", "class").count()
-        main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "class")).alias("main"), F.sum("count").alias("all"))
-        members = members.join(main, "bucket").where("class != main.class or 2 * main.count <= all")
-    return (
-        members.join(leaders, "bucket")
-        .where((F.col("class") != F.col("leader.class")) & _long_enough(F.col("length"), F.col("leader.length")))
-        .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+    each = large.select("node", "length", "meets", F.explode("buckets").alias("bucket"))
+    best = F.max(F.struct("meets", "node", "length")).alias("center")
+    return each.join(each.groupBy("bucket").agg(best, F.min("length").alias("shortest")), "bucket")
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall in each of ``COUNT_CELLS`` cells."""
+    cell = F.col("shingle").bitwiseAND(COUNT_CELLS - 1).alias("cell")
+    cells = sets.select(F.explode("shingles").alias("shingle")).groupBy(cell).count().toPandas()
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts[cells["cell"]] = cells["count"]
+    return counts
+
+
+def _first_shingles(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """The rarest shingles of each set, of which a similar set must share one.
+
+    ``sets`` has the columns node, shortest (the least length of a set to
+    compare with) and shingles. Rows: node, length, place (from 1) and shingle.
+    Any fixed order of shingles gives right results; the counts keep common
+    shingles, which many sets share, at the end.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def work(batches):
+        for batch in batches:
+            nodes, lengths, places, firsts = [], [], [], []
+            for node, shortest, found in zip(*(batch.column(i) for i in range(3))):
+                found = found.values.to_numpy()
+                size = len(found)
+                least = max(shortest.as_py(), SIMILARITY * size)
+                kept = size - int(np.ceil(_least_shared(size, least))) + 1
+                order = np.lexsort((found, shared.value[found & (COUNT_CELLS - 1)]))[:kept]
+                nodes.append(np.full(len(order), node.as_py()))
+                lengths.append(np.full(len(order), size, np.int32))
+                places.append(np.arange(1, len(order) + 1, dtype=np.int32))
+                firsts.append(found[order])
+            if nodes:
+                columns = [pa.array(np.concatenate(c)) for c in (nodes, lengths, places, firsts)]
+                columns[0] = columns[0].cast(batch.schema.field(0).type)
+                yield pa.RecordBatch.from_arrays(columns, ["node", "length", "place", "shingle"])
+
+    key = sets.schema["node"].dataType.simpleString()
+    rows = sets.select("node", "shortest", "shingles")
+    return rows.mapInArrow(work, f"node {key}, length int, place int, shingle int")
+
+
+def _least_shared(x, y):
+    """How many shingles sets of these sizes share at least if they are similar."""
+    return SIMILARITY / (1 + SIMILARITY) * (x + y) - 1e-6
+
+
+def _across_classes(firsts: DataFrame) -> DataFrame:
+    """Pairs of different classes that share a first shingle and may be similar.
+
+    ``firsts`` is the result of ``_first_shingles`` with a column class. Most
+    sets under a common shingle are of one class, whose members are compared
+    only with the others there.
+    """
+    by_class = firsts.groupBy("shingle", "class").count()
+    mixed = by_class.groupBy("shingle").agg(F.max(F.struct("count", "class")).alias("main"), F.count("*").alias("classes"))
+    mixed = mixed.where("classes > 1").select("shingle", F.col("main.class").alias("main"))
+    x = firsts.join(mixed, "shingle").where("class != main").alias("x")
+    y = firsts.alias("y")
+    # What follows the first shared shingle bounds the number of shared ones.
+    rest = 1 + F.least(F.expr("x.length - x.place"), F.expr("y.length - y.place"))
+    possible = rest >= _least_shared(F.col("x.length"), F.col("y.length"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & possible).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     )
 
 
@@ -250,9 +312,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = members.join(sets.select("node", F.size("shingles").alias("length")), "node")
     large = members.where(F.col("size") > SMALL_BUCKET).groupBy("node", "length")
-    large = materialize(large.agg(F.collect_set("bucket").alias("buckets")), "large-buckets")
-    alone = large.select("node", "length", F.col("node").alias("class"), F.explode("buckets").alias("bucket"))
-    classes = connected_components(materialize(similar_pairs(_leaders(alone, 0).distinct(), sets), "links"))
+    large = large.agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("meets"))
+    central = materialize(_central(materialize(large, "large-buckets")), "central-texts")
+    to_center = central.where((F.col("node") != F.col("center.node")) & _long_enough(F.col("length"), F.col("center.length")))
+    to_center = to_center.select(F.least("node", "center.node").alias("a"), F.greatest("node", "center.node").alias("b"))
+    classes = connected_components(materialize(similar_pairs(to_center.distinct(), sets), "links"))
+
+    crowded = sets.join(central.groupBy("node").agg(F.min("shortest").alias("shortest")), "node")
+    firsts = _first_shingles(crowded, _shingle_counts(crowded)).join(classes, "node", "left")
+    firsts = materialize(firsts.withColumn("class", F.coalesce("class", "node")), "first-shingles")
 
     # Texts that a large bucket has put into one class need no comparison in a small one.
     small = members.where(F.col("size") <= SMALL_BUCKET).join(classes, "node", "left").groupBy("bucket").agg(
@@ -264,22 +332,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where((F.col("x.class") != F.col("y.class")) & _long_enough(F.col("x.length"), F.col("y.length")))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
-    found = materialize(similar_pairs(pairs.distinct(), sets), "links")
+    pairs = pairs.unionByName(_across_classes(firsts)).distinct()
+    found = materialize(similar_pairs(pairs, sets), "links")
     classes = connected_components(_as_links(classes).unionByName(found))
-    turn = 1
-    while True:
-        # Only buckets whose members are not yet in one class need another leader.
-        grouped = large.join(classes, "node", "left").select(
-            "node", "length", F.coalesce("class", "node").alias("class"), F.explode("buckets").alias("bucket")
-        )
-        split = grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-        split = split.where("low != high").select("bucket")
-        unsettled = materialize(grouped.join(split, "bucket", "left_semi"), "unsettled-buckets")
-        found = materialize(similar_pairs(_leaders(unsettled, turn).distinct(), sets), "links")
-        if found.isEmpty():
-            break
-        classes = connected_components(_as_links(classes).unionByName(found))
-        turn += 1
     by_node = copies.join(classes, "node", "left")
     return by_node.select("doc_id", F.coalesce("class", "node").alias("class_id")).unionByName(
         signed.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
