@@ -49,6 +49,8 @@ BANDS, ROWS = 32, 5
 SMALL_BUCKET = 32
 #: Shingles are counted in so many cells to tell rare ones from common ones.
 COUNT_CELLS = 1 << 18
+#: Texts under one common shingle are compared in shares of about so many.
+SHARE = 500
 
 WORD = re.compile(r"\w+")
 _WORDS_KEPT = 300_000
@@ -269,14 +271,20 @@ def _across_classes(firsts: DataFrame) -> DataFrame:
     only with the others there.
     """
     by_class = firsts.groupBy("shingle", "class").count()
-    mixed = by_class.groupBy("shingle").agg(F.max(F.struct("count", "class")).alias("main"), F.count("*").alias("classes"))
-    mixed = mixed.where("classes > 1").select("shingle", F.col("main.class").alias("main"))
-    x = firsts.join(mixed, "shingle").where("class != main").alias("x")
-    y = firsts.alias("y")
+    mixed = by_class.groupBy("shingle").agg(
+        F.max(F.struct("count", "class")).alias("main"),
+        F.count("*").alias("classes"),
+        F.ceil(F.sum("count") / SHARE).cast("int").alias("shares"),
+    )
+    mixed = mixed.where("classes > 1").select("shingle", F.col("main.class").alias("main"), "shares")
+    met = materialize(firsts.join(materialize(mixed, "mixed-shingles"), "shingle"), "shingle-members")
+    x = met.where("class != main").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("x")
+    y = met.withColumn("share", F.pmod(F.xxhash64("node"), "shares").cast("int")).alias("y")
     # What follows the first shared shingle bounds the number of shared ones.
     rest = 1 + F.least(F.expr("x.length - x.place"), F.expr("y.length - y.place"))
     possible = rest >= _least_shared(F.col("x.length"), F.col("y.length"))
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & possible).select(
+    same_share = F.expr("x.shingle = y.shingle and x.share = y.share and x.class != y.class")
+    return x.join(y, same_share & possible).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     )
 
