@@ -16,6 +16,7 @@ never as driver-side dictionaries, and scoring is a join (see scoring.py).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import corpus as C
 from shelfwise.operators import scoring
-from shelfwise.session import materialize
+from shelfwise.session import list_names, materialize, write_marker
 
 
 @dataclass(frozen=True)
@@ -189,22 +190,39 @@ def predictions(train: DataFrame, test: DataFrame, profile: Profile) -> DataFram
 MODEL_TERMS = "terms"
 MODEL_CLASSES = "classes"
 MODEL_HOT_TERMS = "hot_terms"
+MODEL_PRIORS = "class_priors"
 
 
 def save_model(train: DataFrame, path: str, profile: Profile = STANDARD) -> None:
-    """Train once and store the model as two Parquet tables under ``path``
+    """Train once and store the model as Parquet tables under ``path``
     (a new folder): ``terms`` (label, term, n, p, log_p), ``classes``
-    (label_class, bias, default_w, profile) and ``hot_terms`` (the most
-    frequent training terms, which scoring salts)."""
+    (label_class, bias, default_w, profile), ``class_priors`` (reviews and
+    priors per label) and ``hot_terms`` (the most frequent training terms,
+    which scoring salts)."""
     counts = materialize(C.class_term_counts(train, profile.min_len, profile.max_len), "class_term_counts")
     weights_source = _likelihoods(train, counts, profile)
-    _, classes = _tables(weights_source, C.class_priors(train), profile)
+    C.class_priors(train).write.parquet(f"{path}/{MODEL_PRIORS}")
+    priors = train.sparkSession.read.parquet(f"{path}/{MODEL_PRIORS}")
+    _, classes = _tables(weights_source, priors, profile)
     weights_source.write.parquet(f"{path}/{MODEL_TERMS}")
     classes.withColumn("profile", F.lit(profile.name)).write.parquet(f"{path}/{MODEL_CLASSES}")
     scoring.frequent_terms(counts.select("term", F.col("n").alias("mass"))).write.parquet(
         f"{path}/{MODEL_HOT_TERMS}")
 
 
+def stored_model(train: DataFrame, folder: str, profile: Profile = STANDARD) -> str:
+    """The path of the model published under ``folder``; trains one on ``train``
+    only where none is there yet."""
+    spark = train.sparkSession
+    published = list_names(spark, f"{folder}/_commits")
+    if published:
+        return f"{folder}/{published[0]}"
+    name = uuid.uuid4().hex[:12]
+    save_model(train, f"{folder}/{name}", profile)
+    write_marker(spark, f"{folder}/_commits/{name}")
+    return f"{folder}/{name}"
+
+
 def load_model(spark, path: str) -> tuple[DataFrame, DataFrame, Profile]:
     """(weights, classes, profile) read back from a stored model."""
     classes = spark.read.parquet(f"{path}/{MODEL_CLASSES}")

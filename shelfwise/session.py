@@ -67,13 +67,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be inspected with os."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+def job_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
+    """The folder a job keeps its state in: the given one, so that a later call
+    goes on from there, or a fresh one."""
+    return state_dir.rstrip("/") if state_dir else new_run_dir(spark, job)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -105,26 +102,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in hpath.getFileSystem(conf).listStatus(hpath))
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Read a marker written by write_marker, or None if it is absent."""
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it read back.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import upserts as U
-from shelfwise.session import new_run_dir
+from shelfwise.session import job_dir
 from shelfwise.sources import feeds as FD
 from shelfwise.sources import tables as S
 from shelfwise.streaming.sinks import BatchTable, read_stream, run_until_drained
@@ -160,15 +160,15 @@ def current_users(spark: SparkSession, users: DataFrame, out_dir: str) -> DataFr
     return U.merge_latest(users, winners, ("user_id",), ("location", "age"))
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed through the ingestion job; the per-file load report."""
-    out_dir = new_run_dir(spark, "stream_feed_ingest")
+    out_dir = job_dir(spark, "stream_feed_ingest", state_dir)
     run_feed_ingest(spark, S.table_path(data_dir, "feed_lines"), out_dir)
     return ingest_report(spark, out_dir)
 
 
-def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_users_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream users feed lines into the current users table."""
-    out_dir = new_run_dir(spark, "stream_users_upsert")
+    out_dir = job_dir(spark, "stream_users_upsert", state_dir)
     run_users_upsert(spark, S.table_path(data_dir, "feed_lines"), out_dir)
     return current_users(spark, S.users(spark, data_dir), out_dir)

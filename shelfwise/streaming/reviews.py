@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +10,7 @@ from shelfwise.functions import text as X
 from shelfwise.operators import corpus as C
 from shelfwise.operators import count_nb as NB
 from shelfwise.operators import scoring
-from shelfwise.session import list_names, new_run_dir, write_marker
+from shelfwise.session import job_dir
 from shelfwise.sources import tables as S
 from shelfwise.streaming.sinks import BatchTable, read_stream, run_until_drained
 
@@ -37,7 +35,7 @@ def term_stats_table(out_dir: str) -> BatchTable:
 
 
 def predictions_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/predictions", PREDICTIONS_SCHEMA, key=["doc_id"])
+    return BatchTable(f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
 
 
 def run_class_term_counts(spark: SparkSession, reviews_path: str, out_dir: str,
@@ -79,14 +77,7 @@ def run_review_scoring(spark: SparkSession, train: DataFrame, reviews_path: str,
     """Train and store the model, then score streamed test reviews from the
     stored tables; each micro-batch appends its predictions. On a restart the
     stored model is reused, so the model never changes during the stream."""
-    stored = list_names(spark, f"{out_dir}/model/_commits")
-    if stored:
-        model_dir = f"{out_dir}/model/{stored[0]}"
-    else:
-        name = uuid.uuid4().hex[:12]
-        model_dir = f"{out_dir}/model/{name}"
-        NB.save_model(train, model_dir, profile)
-        write_marker(spark, f"{out_dir}/model/_commits/{name}")
+    model_dir = NB.stored_model(train, f"{out_dir}/model", profile)
     table = predictions_table(out_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
@@ -104,16 +95,16 @@ def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     return predictions_table(out_dir).latest(spark, ["doc_id"]).select("doc_id", "label", "prediction", "correct")
 
 
-def stream_class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_term_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the reviews table through the class term counter; the final counts."""
-    out_dir = new_run_dir(spark, "stream_class_term_counts")
+    out_dir = job_dir(spark, "stream_class_term_counts", state_dir)
     run_class_term_counts(spark, S.table_path(data_dir, "reviews"), out_dir)
     return current_class_term_counts(spark, out_dir)
 
 
-def stream_review_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_scoring(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Score streamed test reviews with a textbook model trained beforehand."""
-    out_dir = new_run_dir(spark, "stream_review_scoring")
+    out_dir = job_dir(spark, "stream_review_scoring", state_dir)
     train = C.with_split(S.reviews(spark, data_dir), C.TRAIN)
     run_review_scoring(spark, train, S.table_path(data_dir, "reviews"), out_dir)
     return current_predictions(spark, out_dir)

@@ -176,7 +176,51 @@ def test_automatic_compaction_during_a_stream(spark, small_dir, scratch_dir, mon
     _land(chunks, landing, 0, 5)
     monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     SR.run_rating_histogram(spark, landing, out, max_files_per_trigger=1)
-    assert SR.histogram_table(out).snapshot(spark) is not None
+    assert SR.histogram_table(out).snapshots(spark)
     expected = [(r.book_rating, "implicit" if r.book_rating == 0 else "explicit", r.n_ratings)
                 for r in R.rating_histogram(S.ratings(spark, small_dir)).collect()]
     assert_same_rows(rows_of_spark(SR.current_histogram(spark, out)), expected)
+
+
+def test_appended_rows_are_compacted_once(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from shelfwise.streaming.sinks import BatchTable
+
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    table = BatchTable(os.path.join(scratch_dir, "log"), schema, compact_every=2)
+    for i in range(8):
+        table.write(spark.createDataFrame([(i,)], schema), i)
+    parts = [spark.read.parquet(folder).count() for _, _, folder in table.snapshots(spark)]
+    assert parts == [2, 2, 2, 2]
+    assert sorted(r.n for r in table.read(spark).collect()) == list(range(8))
+    assert sorted(r.n for r in table.read(spark, before=5).collect()) == list(range(5))
+
+
+@pytest.mark.parametrize(("job", "name", "key"), [
+    (SR.stream_rating_histogram, "ratings", None),
+    (SR.stream_location_ratings, "ratings", None),
+    (SV.stream_class_term_counts, "reviews", "doc_id"),
+    (SF.stream_feed_ingest, "feed_lines", "line_id"),
+    (SF.stream_users_upsert, "feed_lines", "line_id"),
+])
+def test_jobs_go_on_from_their_state_folder(spark, tiny_dir, scratch_dir, job, name, key):
+    data, state = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "state")
+    os.makedirs(data)
+    os.symlink(os.path.join(tiny_dir, "users.parquet"), os.path.join(data, "users.parquet"))
+    chunks, landing = _chunks(tiny_dir, name, 2, key), os.path.join(data, f"{name}.parquet")
+    _land(chunks, landing, 0, 1)
+    job(spark, data, state).count()
+    _land(chunks, landing, 1, 2)
+    assert_same_rows(rows_of_spark(job(spark, data, state)), rows_of_spark(job(spark, tiny_dir)))
+
+
+def test_published_model_is_trained_once(spark, tiny_dir, scratch_dir):
+    from shelfwise.plans import jobs
+
+    first = rows_of_spark(jobs.publish_count_nb_model(spark, tiny_dir, scratch_dir))
+    models = sorted(os.listdir(scratch_dir))
+    assert_same_rows(rows_of_spark(jobs.publish_count_nb_model(spark, tiny_dir, scratch_dir)), first)
+    assert sorted(os.listdir(scratch_dir)) == models
+    stored = spark.read.parquet(os.path.join(scratch_dir, next(m for m in models if m != "_commits"), NB.MODEL_PRIORS))
+    assert rows_of_spark(stored) == rows_of_spark(C.class_priors(C.with_split(S.reviews(spark, tiny_dir), C.TRAIN)))
