@@ -305,7 +305,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``SIMILARITY`` joins them. A null id is a class of its own.
     """
     signed = materialize(_signed(docs), "dart-signatures")
-    copies = signed.groupBy("words").agg(F.min("doc_id").alias("node"))
+    # Stored first, so that the join can split a text with very many copies.
+    copies = materialize(signed.groupBy("words").agg(F.min("doc_id").alias("node")), "texts")
     copies = materialize(signed.select("doc_id", "words").join(copies, "words").select("doc_id", "node"), "copies")
     nodes = copies.where("doc_id = node").select("node").distinct()
     placed = signed.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket")).join(
