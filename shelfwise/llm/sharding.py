@@ -5,16 +5,20 @@ words and rows, each as a share of what one shard may hold, and goes to the
 shard whose remaining capacity has the highest dot product with it.
 
 The groups are dealt by a hash into cells of about ``CELL`` documents. Each
-cell is spread over all shards by one task, so the shards stay balanced for any
-number of documents. A text so common that its copies would unbalance a cell is
-divided into parts that count as groups of their own.
+cell is spread over as many bins as there are shards by one task. The bins of
+one cell after another then go to different shards, the fullest bin to the
+emptiest shard, so what is uneven in one cell is made up for by the next ones.
+A text so common that its copies would unbalance a cell is divided into parts
+that count as groups of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
@@ -40,6 +44,26 @@ def highest_dot_product(groups: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
+def join_cells(bins: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
+    """The shard of each bin, and how many documents that shard holds before it.
+
+    The bins come cell by cell, the fullest first.
+    """
+    filled, documents = np.zeros(shards), np.zeros(shards, np.int64)
+    current, free = None, None
+    for found in bins:
+        shard, base = np.empty(len(found), np.int64), np.empty(len(found), np.int64)
+        for at, (cell, size, count) in enumerate(zip(found["cell"], found["size"], found["count"])):
+            if cell != current:
+                current, free = cell, filled.copy()
+            shard[at] = chosen = int(np.argmin(free))
+            free[chosen] = np.inf
+            base[at] = documents[chosen]
+            filled[chosen] += size
+            documents[chosen] += count
+        yield found[["cell", "bin"]].assign(shard=shard, base=base)
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, cell: int = CELL) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard, slot.
 
@@ -77,18 +101,21 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, cell: int = CELL) -> Da
         group = found.groupby(["digest", "part"], sort=False).ngroup().to_numpy()
         amounts = np.stack([found["size"], found["words"], np.ones(len(found))], axis=1)
         sums = np.stack([np.bincount(group, amounts[:, k]) for k in range(3)], axis=1)
-        found["shard"] = highest_dot_product(sums, shards)[group]
-        found["place"] = found.groupby("shard").cumcount()
-        return found[["row", "cell", "shard", "place"]]
+        found["bin"] = highest_dot_product(sums, shards)[group]
+        found["place"] = found.groupby("bin").cumcount()
+        return found[["row", "size", "cell", "bin", "place"]]
 
     placed = materialize(
-        dealt.groupBy("cell").applyInPandas(place, "row long, cell int, shard int, place long"), "shard-places"
+        dealt.groupBy("cell").applyInPandas(place, "row long, size long, cell int, bin int, place long"), "shard-places"
+    )
+    bins = placed.groupBy("cell", "bin").agg(F.sum("size").alias("size"), F.count("*").alias("count"))
+    joined = (
+        bins.coalesce(1)
+        .sortWithinPartitions("cell", F.desc("size"), "bin")
+        .mapInPandas(lambda found: join_cells(found, shards), "cell int, bin int, shard int, base long")
     )
-    before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    counts = placed.groupBy("shard", "cell").count()
-    bases = counts.select("shard", "cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
     return (
-        rows.join(placed, "row")
-        .join(bases, ["shard", "cell"])
+        rows.join(placed.drop("size"), "row")
+        .join(materialize(joined, "shard-bins"), ["cell", "bin"])
         .select("doc_id", "size", "text_crc32", "shard", (F.col("base") + F.col("place")).alias("slot"))
     )
