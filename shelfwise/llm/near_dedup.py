@@ -8,6 +8,10 @@ their weighted Jaccard similarity. As darts are thrown only up to the rank at
 which all coordinates are likely to be hit, a text of n shingles costs n plus
 a fixed number of darts, where plain MinHash costs n hashes per coordinate.
 
+Near-duplicates are texts whose sets of shingles are similar, however often a
+shingle occurs. So every shingle has weight 1 here, and the probability is the
+plain Jaccard similarity; ``dart_signatures`` takes other weights as well.
+
 Texts that agree on all rows of a band share a bucket. Candidate pairs from the
 buckets are checked by their exact similarity, and the confirmed links are
 joined into classes. Equal word sequences are collapsed first.
