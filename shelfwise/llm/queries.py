@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     byte_bpe,
     exact_dedup,
+    hard_negatives,
     near_dedup,
     packing,
     secrets,
@@ -111,3 +112,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_labelled(docs, _table(spark, data_dir, "labels").where(~held_out))
     scored = toxicity.score_texts(docs, model, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def hard_negatives_of_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with a seventh of the labels wrong."""
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.labelled_vectors(_table(spark, data_dir, "embeddings"), wrong)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
