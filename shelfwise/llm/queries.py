@@ -19,6 +19,7 @@ from shelfwise.llm import (
     packing,
     secrets,
     sharding,
+    streaming_bpe,
     token_counts,
     top_products,
     toxicity,
@@ -119,3 +120,15 @@ def hard_negatives_of_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = hard_negatives.labelled_vectors(_table(spark, data_dir, "embeddings"), wrong)
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def streamed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's streamed token ids and of the text they decode to."""
+    path = _tokenizer_file("byte_bpe_50k.json")
+    decoded = streaming_bpe.decode_ids(streaming_bpe.encode_texts(_table(spark, data_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
