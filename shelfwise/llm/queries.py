@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     byte_bpe,
     exact_dedup,
+    fill_in_middle,
     hard_negatives,
     near_dedup,
     packing,
@@ -132,3 +133,17 @@ def streamed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's form and cuts, with digests of the example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
