@@ -155,7 +155,7 @@ def score_with_tables(docs: DataFrame, weights: DataFrame, classes: DataFrame,
 
 
 def hot_terms(counts: DataFrame) -> DataFrame:
-    """The model's most frequent training terms, stored (at most 100 rows)."""
+    """The model's most frequent training terms, stored (fewer than shuffle partitions)."""
     return materialize(scoring.frequent_terms(counts.select("term", F.col("n").alias("mass"))), "hot_terms")
 
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.skew import HOT_SHARE, salted_join
+from shelfwise.operators.skew import hot_keys, salted_join
 
 
 def class_array(classes: DataFrame) -> Column:
@@ -82,9 +82,6 @@ def predict(scores: DataFrame) -> DataFrame:
     )
 
 
-def frequent_terms(term_mass: DataFrame, min_share: float = HOT_SHARE) -> DataFrame:
-    """Terms holding at least ``min_share`` of all mass in (term, mass) rows;
-    at most 1 / min_share of them."""
-    per_term = term_mass.groupBy("term").agg(F.sum("mass").alias("_m"))
-    total = term_mass.select(F.sum("mass")).scalar()
-    return per_term.filter(F.col("_m") >= total * F.lit(min_share)).select("term")
+def frequent_terms(term_mass: DataFrame) -> DataFrame:
+    """The hot terms of (term, mass) rows with their share of all mass, for ``score_documents``."""
+    return hot_keys(term_mass, ["term"], "mass")

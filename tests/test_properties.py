@@ -138,8 +138,22 @@ def test_salted_join_keeps_bag_semantics(spark):
                                  "k string, v int")
     right = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("a", "z"), ("b", "w"), ("d", "q")],
                                   "k string, r string")
-    got = sorted(map(tuple, salted_join(left, right, "k", ["v"], min_share=0.1, salts=7)
+    got = sorted(map(tuple, salted_join(left, right, "k", ["v"])
                      .select("k", "v", "r").collect()))
     expected = sorted(map(tuple, left.join(right, "k").select("k", "v", "r").collect()))
     assert got == expected
     assert len(got) == 1000 + 2 + 1
+
+
+def test_no_salted_group_far_exceeds_an_average_partition(spark):
+    from shelfwise.operators.skew import hot_keys, shuffle_partitions, spread
+
+    # made up: one key with a third of the rows, one with a sixth, the rest spread thin
+    rows = spark.range(60_000).select(
+        F.expr("CASE WHEN id % 3 = 0 THEN 'most' WHEN id % 6 = 1 THEN 'many' ELSE 'k' || id END").alias("k"),
+        F.col("id").alias("v"))
+    hot = hot_keys(rows, ["k"])
+    assert {r.k: round(r.share, 3) for r in hot.collect()} == {"most": 0.333, "many": 0.167}
+    groups = spread(rows, ["k"], ["v"], hot).groupBy("k", "_salt").count()
+    average = 60_000 / shuffle_partitions(spark)
+    assert groups.agg(F.max("count")).first()[0] < 1.1 * average
