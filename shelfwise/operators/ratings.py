@@ -153,6 +153,24 @@ def rating_histogram_by_location(ratings: DataFrame, users: DataFrame) -> DataFr
     return joined.groupBy("location", "book_rating").agg(F.sum("n").alias("n_ratings"))
 
 
+def country(location: Column) -> Column:
+    """The part of a location after its last comma, in lower case and without blanks
+    around it; null where it is empty or 'n/a'."""
+    part = F.lower(F.trim(F.substring_index(location, ",", -1)))
+    return F.when(~part.isin("", "n/a"), part)
+
+
+def location_country_summary(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Ratings, explicit ratings and their means per country of the user's location."""
+    stats = _location_stats(ratings, users)
+    per_country = stats.groupBy(country(F.col("location")).alias("country")).agg(
+        *[F.sum(c).alias(c) for c in ("n", "s", "n_x", "s_x")])
+    return per_country.select(
+        "country", F.col("n").alias("n_ratings"), _mean(F.col("s"), F.col("n")).alias("avg_rating"),
+        F.col("n_x").alias("n_explicit"), _mean(F.col("s_x"), F.col("n_x")).alias("avg_explicit"),
+    )
+
+
 def ratings_per_author(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """Ratings (zeros included) per exact author string of the rated books."""
     per_isbn = ratings.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))

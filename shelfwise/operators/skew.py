@@ -53,8 +53,8 @@ def spread(df: DataFrame, keys: list[str], salt_columns: list[str], hot: DataFra
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str], salt_columns: list[str],
-                hot: DataFrame | None = None) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``keys`` with hot keys salted.
+                hot: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Equi-join (inner or left) of ``big`` and ``small`` on ``keys`` with hot keys salted.
 
     A hot key's rows in ``big`` are spread over its salts; its rows in
     ``small`` are repeated for every salt. Bag semantics are kept: each pair
@@ -68,4 +68,4 @@ def salted_join(big: DataFrame, small: DataFrame, keys: str | list[str], salt_co
         hot = materialize(hot_keys(big, keys), "hot_keys")
     salted_small = _with_salts(small, keys, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return spread(big, keys, salt_columns, hot).join(salted_small, [*keys, "_salt"], "inner").drop("_salt")
+    return spread(big, keys, salt_columns, hot).join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -7,7 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import feeds as FO
+from shelfwise.operators import history
 from shelfwise.operators import upserts as U
+from shelfwise.session import materialize
 from shelfwise.sources import feeds as FD
 from shelfwise.sources import tables as S
 
@@ -80,6 +82,18 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upsert_ratings(S.ratings(spark, data_dir), S.feed_lines(spark, data_dir))
 
 
+def ratings_with_location_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exported rating with the location its user had at that time."""
+    lines = S.feed_lines(spark, data_dir)
+    ratings = materialize(FD.load_ratings(lines), "exported-ratings")
+    return history.ratings_with_location_as_of(ratings, FD.load_users(lines), S.users(spark, data_dir))
+
+
+def upsert_ratings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user's rating of a book, with the export that began it."""
+    return history.rating_versions(FD.load_ratings(S.rating_exports(spark, data_dir)))
+
+
 def users_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The users table as it stood at ``as_of``."""
     return U.users_as_of(S.users(spark, data_dir), S.feed_lines(spark, data_dir), as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx as A
 from shelfwise.operators import ratings as R
-from shelfwise.operators import report
+from shelfwise.operators import reconcile, report
 from shelfwise.sources import tables as S
 
 
@@ -40,6 +40,16 @@ def avg_rating_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.avg_rating_by_location(S.ratings(spark, data_dir), S.users(spark, data_dir))
 
 
+def location_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and their means per country of the user."""
+    return R.location_country_summary(S.ratings(spark, data_dir), S.users(spark, data_dir))
+
+
+def isbn_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per isbn in ratings, the known book it means, damaged spellings included."""
+    return reconcile.isbn_reconciliation(S.ratings(spark, data_dir), S.books(spark, data_dir))
+
+
 def explicit_avg_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and count of explicit ratings per location."""
     return R.explicit_avg_by_location(S.ratings(spark, data_dir), S.users(spark, data_dir))
@@ -288,3 +298,27 @@ SELECT 'user', user_id, count(*), NULL FROM ratings GROUP BY user_id
 UNION ALL
 SELECT 'author', b.book_author, count(*), NULL
 FROM ratings r JOIN books b ON r.isbn = b.isbn GROUP BY b.book_author"""
+
+
+LOCATION_COUNTRY_SUMMARY_SQL = """
+WITH j AS (SELECT lower(trim(split_part(u.location, ',', -1), ' ')) AS part, r.book_rating
+           FROM ratings r JOIN users u ON r.user_id = u.user_id)
+SELECT CASE WHEN part NOT IN ('', 'n/a') THEN part END AS country, count(*) AS n_ratings,
+       avg(book_rating) AS avg_rating, count(*) FILTER (WHERE book_rating <> 0) AS n_explicit,
+       avg(book_rating) FILTER (WHERE book_rating <> 0) AS avg_explicit
+FROM j GROUP BY 1"""
+
+ISBN_RECONCILIATION_SQL = """
+WITH s AS (SELECT isbn, 'r' AS side, count(*) AS n FROM ratings GROUP BY isbn
+           UNION ALL SELECT DISTINCT isbn, 'b', 0 FROM books),
+     k AS (SELECT *, regexp_replace(isbn, '[^0-9Xx]', '', 'g') AS kept FROM s),
+     d AS (SELECT *, CASE WHEN length(kept) > 10 AND kept LIKE '978%' THEN substr(kept, 4) ELSE kept END AS short FROM k),
+     c AS (SELECT *, CASE WHEN length(short) IN (9, 10) AND regexp_matches(short, '^[0-9]{9}')
+                     THEN substr(short, 1, 9) END AS core FROM d)
+SELECT r.isbn, r.n AS n_ratings,
+       CASE WHEN count(b.isbn) FILTER (WHERE b.isbn = r.isbn) > 0 THEN 'exact'
+            WHEN count(b.isbn) > 0 THEN 'repaired' ELSE 'none' END AS match,
+       coalesce(min(b.isbn) FILTER (WHERE b.isbn = r.isbn), min(b.isbn)) AS book_isbn
+FROM (SELECT * FROM c WHERE side = 'r') r
+LEFT JOIN (SELECT * FROM c WHERE side = 'b') b ON b.isbn = r.isbn OR b.core = r.core
+GROUP BY r.isbn, r.n"""

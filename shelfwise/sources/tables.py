@@ -1,4 +1,4 @@
-"""Declared schemas of the five tables and a Parquet reader for them.
+"""Declared schemas of the tables and a Parquet reader for them.
 
 The dumps keep every key as a string, as exported, so leading zeros, a
 trailing ``x`` and surrounding blanks survive and compare exactly.
@@ -49,12 +49,22 @@ FEED_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+DUMP_FILES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("dump", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.BinaryType()),
+])
+
 SCHEMAS = {
     "books": BOOKS_SCHEMA,
     "users": USERS_SCHEMA,
     "ratings": RATINGS_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
+    "rating_exports": FEED_LINES_SCHEMA,
+    "dump_files": DUMP_FILES_SCHEMA,
 }
 
 
@@ -89,3 +99,11 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
+
+
+def rating_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "rating_exports")
+
+
+def dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dump_files")
