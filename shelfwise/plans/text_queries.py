@@ -14,6 +14,7 @@ from shelfwise.operators import approx as A
 from shelfwise.operators import corpus as C
 from shelfwise.operators import count_nb as NB
 from shelfwise.operators import evaluation as E
+from shelfwise.operators import logistic, model_search
 from shelfwise.operators import tfidf_nb as TF
 from shelfwise.sources import tables as S
 
@@ -237,6 +238,16 @@ def tfidf_nb_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.accuracy(TF.TfidfModel(train).predictions(train), count_name="n_docs")
 
 
+def logistic_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression on the TF-IDF features: objective, and accuracy on test reviews."""
+    return logistic.train_eval(*_splits(spark, data_dir))
+
+
+def count_nb_smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count model's smoothing by cross-validation, and the best one's test accuracy."""
+    return model_search.smoothing_search(*_splits(spark, data_dir))
+
+
 def tfidf_nb_library_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF classifier through pyspark.ml, fitted on train, scored on test.
 
