@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx as A
 from shelfwise.operators import ratings as R
-from shelfwise.operators import reconcile, report
+from shelfwise.operators import recommend, reconcile, report
 from shelfwise.sources import tables as S
 
 
@@ -45,6 +45,11 @@ def location_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.location_country_summary(S.ratings(spark, data_dir), S.users(spark, data_dir))
 
 
+def recommend_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every user with ratings, the k unread books that a factor model ranks highest."""
+    return recommend.recommend_books(S.ratings(spark, data_dir), S.books(spark, data_dir), k)
+
+
 def isbn_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per isbn in ratings, the known book it means, damaged spellings included."""
     return reconcile.isbn_reconciliation(S.ratings(spark, data_dir), S.books(spark, data_dir))
