@@ -10,7 +10,7 @@ from shelfwise.operators import upserts as U
 from shelfwise.session import job_dir
 from shelfwise.sources import feeds as FD
 from shelfwise.sources import tables as S
-from shelfwise.streaming.sinks import BatchTable, read_stream, run_until_drained
+from shelfwise.streaming.sinks import BATCH, SinkTable, read_stream, run_until_drained
 
 FILE_PART_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -49,10 +49,10 @@ class IngestTables:
     """The tables the ingestion stream writes under one folder."""
 
     def __init__(self, out_dir: str):
-        self.files = BatchTable(f"{out_dir}/files", FILE_PART_SCHEMA)
-        self.deliveries = BatchTable(f"{out_dir}/deliveries", DELIVERY_SCHEMA)
-        self.quarantine = BatchTable(f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
-        self.staging = {name: BatchTable(f"{out_dir}/staging/{name}", _staging_schema(spec))
+        self.files = SinkTable(f"{out_dir}/files", FILE_PART_SCHEMA, ("file_name", BATCH))
+        self.deliveries = SinkTable(f"{out_dir}/deliveries", DELIVERY_SCHEMA, ("file_name", "landed_at"))
+        self.quarantine = SinkTable(f"{out_dir}/quarantine", QUARANTINE_SCHEMA, ("line_id",))
+        self.staging = {name: SinkTable(f"{out_dir}/staging/{name}", _staging_schema(spec), ("file_name", "line_no"))
                         for name, spec in FD.FEEDS.items()}
 
 
@@ -65,7 +65,7 @@ def ingest_batch(tables: IngestTables, batch: DataFrame, batch_id: int) -> None:
     """
     spark = batch.sparkSession
     batch = batch.persist()
-    seen = tables.files.read(spark, before=batch_id).groupBy("file_name").agg(
+    seen = tables.files.current(spark, before=batch_id).groupBy("file_name").agg(
         F.min("first_landed_at").alias("seen_landed_at")
     )
     earliest = batch.groupBy("file_name").agg(F.min("landed_at").alias("batch_landed_at"))
@@ -79,8 +79,8 @@ def ingest_batch(tables: IngestTables, batch: DataFrame, batch_id: int) -> None:
         rows = FD.classify(chosen, spec).filter(F.col("reason").isNull()).select(
             "file_name", "line_no", *spec.fields, "exported_at"
         )
-        tables.staging[name].write(rows, batch_id)
-    tables.quarantine.write(FD.rejected_lines(chosen, dedupe=False), batch_id)
+        tables.staging[name].append(rows, batch_id)
+    tables.quarantine.append(FD.rejected_lines(chosen, dedupe=False), batch_id)
 
     outcomes = FD.line_outcomes(chosen, dedupe=False)
     parts = outcomes.groupBy("file_name").agg(
@@ -91,8 +91,8 @@ def ingest_batch(tables: IngestTables, batch: DataFrame, batch_id: int) -> None:
         F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("n_loaded"),
         F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("n_rejected"),
     )
-    tables.files.write(parts, batch_id)
-    tables.deliveries.write(batch.select("file_name", "landed_at").distinct(), batch_id)
+    tables.files.append(parts, batch_id)
+    tables.deliveries.append(batch.select("file_name", "landed_at").distinct(), batch_id)
     chosen.unpersist()
     batch.unpersist()
 
@@ -108,7 +108,7 @@ def run_feed_ingest(spark: SparkSession, feed_path: str, out_dir: str,
 def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per file: feed, export time, first landing, deliveries and line outcomes."""
     tables = IngestTables(out_dir)
-    parts = tables.files.read(spark).groupBy("file_name").agg(
+    parts = tables.files.current(spark).groupBy("file_name").agg(
         F.first("feed").alias("feed"),
         F.min("exported_at").alias("exported_at"),
         F.min("first_landed_at").alias("first_landed_at"),
@@ -116,7 +116,7 @@ def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("n_loaded").alias("n_loaded"),
         F.sum("n_rejected").alias("n_rejected"),
     )
-    deliveries = tables.deliveries.read(spark).groupBy("file_name").agg(
+    deliveries = tables.deliveries.current(spark).groupBy("file_name").agg(
         F.count_distinct("landed_at").alias("n_deliveries")
     )
     return parts.join(deliveries, "file_name").select(
@@ -135,8 +135,8 @@ WINNER_SCHEMA = T.StructType([
 ])
 
 
-def winners_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/users_current", WINNER_SCHEMA, key=["user_id"])
+def winners_table(out_dir: str) -> SinkTable:
+    return SinkTable(f"{out_dir}/users_current", WINNER_SCHEMA, ("user_id",))
 
 
 def run_users_upsert(spark: SparkSession, feed_path: str, out_dir: str,
@@ -151,12 +151,12 @@ def run_users_upsert(spark: SparkSession, feed_path: str, out_dir: str,
     winners = valid.groupBy("user_id").agg(F.max_by(row, order).alias("_w")).select(
         "user_id", *[F.col(f"_w.{c}").alias(c) for c in ("location", "age", "exported_at", "file_name", "line_no")]
     )
-    run_until_drained(winners, winners_table(out_dir).write, f"{out_dir}/_checkpoint", "update")
+    run_until_drained(winners, winners_table(out_dir).append, f"{out_dir}/_checkpoint", "update")
 
 
 def current_users(spark: SparkSession, users: DataFrame, out_dir: str) -> DataFrame:
     """The users table merged with the newest streamed line per user."""
-    winners = winners_table(out_dir).latest(spark, ["user_id"])
+    winners = winners_table(out_dir).current(spark)
     return U.merge_latest(users, winners, ("user_id",), ("location", "age"))
 
 

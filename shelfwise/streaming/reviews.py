@@ -12,7 +12,7 @@ from shelfwise.operators import count_nb as NB
 from shelfwise.operators import scoring
 from shelfwise.session import job_dir
 from shelfwise.sources import tables as S
-from shelfwise.streaming.sinks import BatchTable, read_stream, run_until_drained
+from shelfwise.streaming.sinks import SinkTable, read_stream, run_until_drained
 
 TERM_STATS_SCHEMA = T.StructType([
     T.StructField("label", T.DoubleType()),
@@ -30,12 +30,12 @@ PREDICTIONS_SCHEMA = T.StructType([
 ])
 
 
-def term_stats_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/class_term_stats", TERM_STATS_SCHEMA, key=["label", "term"])
+def term_stats_table(out_dir: str) -> SinkTable:
+    return SinkTable(f"{out_dir}/class_term_stats", TERM_STATS_SCHEMA, ("label", "term"))
 
 
-def predictions_table(out_dir: str) -> BatchTable:
-    return BatchTable(f"{out_dir}/predictions", PREDICTIONS_SCHEMA)
+def predictions_table(out_dir: str) -> SinkTable:
+    return SinkTable(f"{out_dir}/predictions", PREDICTIONS_SCHEMA, ("doc_id",))
 
 
 def run_class_term_counts(spark: SparkSession, reviews_path: str, out_dir: str,
@@ -56,18 +56,18 @@ def run_class_term_counts(spark: SparkSession, reviews_path: str, out_dir: str,
     stats = term_rows.unionByName(class_rows).groupBy("label", "term").agg(
         F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")
     )
-    run_until_drained(stats, term_stats_table(out_dir).write, f"{out_dir}/_checkpoint", "update")
+    run_until_drained(stats, term_stats_table(out_dir).append, f"{out_dir}/_checkpoint", "update")
 
 
 def current_class_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """(label, term, n) as of the last batch."""
-    latest = term_stats_table(out_dir).latest(spark, ["label", "term"])
+    latest = term_stats_table(out_dir).current(spark)
     return latest.filter(F.col("term").isNotNull()).select("label", "term", "n")
 
 
 def current_class_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """(label, n_docs, n_tokens) as of the last batch."""
-    latest = term_stats_table(out_dir).latest(spark, ["label", "term"])
+    latest = term_stats_table(out_dir).current(spark)
     return latest.filter(F.col("term").isNull()).select("label", "n_docs", "n_tokens")
 
 
@@ -85,14 +85,14 @@ def run_review_scoring(spark: SparkSession, train: DataFrame, reviews_path: str,
         hot = NB.load_hot_terms(batch.sparkSession, model_dir)
         test = batch.filter(F.col("split") == C.TEST)
         predicted = scoring.predict(NB.score_with_tables(test, weights, classes, prof, hot))
-        table.write(predicted, batch_id)
+        table.append(predicted, batch_id)
 
     stream = read_stream(spark, reviews_path, S.REVIEWS_SCHEMA, max_files_per_trigger)
     run_until_drained(stream, score_batch, f"{out_dir}/_checkpoint")
 
 
 def current_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return predictions_table(out_dir).latest(spark, ["doc_id"]).select("doc_id", "label", "prediction", "correct")
+    return predictions_table(out_dir).current(spark).select("doc_id", "label", "prediction", "correct")
 
 
 def stream_class_term_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

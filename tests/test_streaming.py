@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from shelfwise.operators import corpus as C
 from shelfwise.operators import count_nb as NB
@@ -18,6 +19,7 @@ from shelfwise.sources import tables as S
 from shelfwise.streaming import feeds as SF
 from shelfwise.streaming import ratings as SR
 from shelfwise.streaming import reviews as SV
+from shelfwise.streaming.sinks import SinkTable
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -83,7 +85,7 @@ def test_review_scoring_scores_each_review_once(spark, small_dir, scratch_dir):
     SV.run_review_scoring(spark, train, landing, out, max_files_per_trigger=1)
     _land(chunks, landing, 1, 3)
     SV.run_review_scoring(spark, train, landing, out, max_files_per_trigger=1)
-    got = SV.predictions_table(out).read(spark)
+    got = SV.predictions_table(out).current(spark)
     assert got.count() == test.count()
     assert_same_rows(rows_of_spark(SV.current_predictions(spark, out)),
                      rows_of_spark(NB.predictions(train, test, NB.STANDARD)))
@@ -112,7 +114,7 @@ def test_feed_ingest_loads_each_file_once(spark, request, folder, scratch_dir):
     tables = SF.IngestTables(out)
     from shelfwise.sources import feeds as FD
     for name, spec in FD.FEEDS.items():
-        assert tables.staging[name].read(spark).count() == FD.load(S.feed_lines(spark, d), spec).count()
+        assert tables.staging[name].current(spark).count() == FD.load(S.feed_lines(spark, d), spec).count()
 
 
 def test_users_upsert_stream_matches_batch(spark, small_dir, scratch_dir):
@@ -130,71 +132,40 @@ def test_users_upsert_stream_matches_batch(spark, small_dir, scratch_dir):
 
 
 def test_replayed_batch_is_read_once(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    from shelfwise.streaming.sinks import BatchTable
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = BatchTable(os.path.join(scratch_dir, "t"), schema)
-    table.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
-    table.write(spark.createDataFrame([("a", 3)], schema), 1)
-    table.write(spark.createDataFrame([("a", 3)], schema), 1)  # the same batch again after a restart
-    assert table.read(spark).count() == 3
-    assert table.read(spark, before=1).count() == 2
-    assert sorted(map(tuple, table.latest(spark, ["k"]).collect())) == [("a", 3), ("b", 2)]
-
-
-def test_compaction_keeps_contents(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    from shelfwise.streaming.sinks import BatchTable
-
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = BatchTable(os.path.join(scratch_dir, "t"), schema)
-    for i, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]):
-        table.write(spark.createDataFrame(rows, schema), i)
-    before = sorted(map(tuple, table.latest(spark, ["k"]).collect()))
-    assert table.compact(spark, ["k"]) == 2
-    table.write(spark.createDataFrame([("b", 7)], schema), 3)
-    after = sorted(map(tuple, table.latest(spark, ["k"]).collect()))
-    assert before == [("a", 2), ("b", 1), ("c", 5)]
-    assert after == [("a", 2), ("b", 7), ("c", 5)]
-    assert table.read(spark, before=2).count() == 3
-    log = BatchTable(os.path.join(scratch_dir, "log"), schema)
-    for i in range(3):
-        log.write(spark.createDataFrame([("x", i)], schema), i)
-    log.compact(spark)
-    log.write(spark.createDataFrame([("x", 9)], schema), 3)
-    assert sorted(r.n for r in log.read(spark).collect()) == [0, 1, 2, 9]
-
-
-def test_automatic_compaction_during_a_stream(spark, small_dir, scratch_dir, monkeypatch):
-    from shelfwise.streaming import sinks
-
-    chunks = _chunks(small_dir, "ratings", 5)
+    table = SinkTable(os.path.join(scratch_dir, "t"), schema, ("k",))
+    assert table.current(spark).count() == 0
+    table.append(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.append(spark.createDataFrame([("a", 3)], schema), 1)
+    table.append(spark.createDataFrame([("a", 3)], schema), 1)  # the same batch again after a restart
+    assert sorted(map(tuple, table.current(spark).collect())) == [("a", 3, 1), ("b", 2, 0)]
+    assert sorted(map(tuple, table.current(spark, before=1).collect())) == [("a", 1, 0), ("b", 2, 0)]
+    log = SinkTable(table.path, schema, ("k", "batch"))
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 1, 0), ("a", 3, 1), ("b", 2, 0)]
+
+
+def test_a_batch_cut_short_is_made_up_for(spark, small_dir, scratch_dir):
+    chunks = _chunks(small_dir, "ratings", 3)
     landing, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
-    _land(chunks, landing, 0, 5)
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
-    SR.run_rating_histogram(spark, landing, out, max_files_per_trigger=1)
-    assert SR.histogram_table(out).snapshots(spark)
-    expected = [(r.book_rating, "implicit" if r.book_rating == 0 else "explicit", r.n_ratings)
-                for r in R.rating_histogram(S.ratings(spark, small_dir)).collect()]
-    assert_same_rows(rows_of_spark(SR.current_histogram(spark, out)), expected)
-
-
-def test_appended_rows_are_compacted_once(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    from shelfwise.streaming.sinks import BatchTable
-
-    schema = T.StructType([T.StructField("n", T.LongType())])
-    table = BatchTable(os.path.join(scratch_dir, "log"), schema, compact_every=2)
-    for i in range(8):
-        table.write(spark.createDataFrame([(i,)], schema), i)
-    parts = [spark.read.parquet(folder).count() for _, _, folder in table.snapshots(spark)]
-    assert parts == [2, 2, 2, 2]
-    assert sorted(r.n for r in table.read(spark).collect()) == list(range(8))
-    assert sorted(r.n for r in table.read(spark, before=5).collect()) == list(range(5))
+    users = S.users(spark, small_dir)
+    _land(chunks, landing, 0, 3)
+    table = SR.location_table(out)
+
+    def failing(self, df, batch_id):
+        append(self, df, batch_id)
+        if batch_id == 1:
+            raise OSError("made up for the test: the batch is written but not marked as done")
+
+    append = SinkTable.append
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SinkTable, "append", failing)
+        with pytest.raises(Exception, match="made up"):
+            SR.run_location_ratings(spark, landing, users, out, max_files_per_trigger=1)
+    written = spark.read.parquet(table.path).filter("batch = 1").count()
+    SR.run_location_ratings(spark, landing, users, out, max_files_per_trigger=1)
+    assert spark.read.parquet(table.path).filter("batch = 1").count() == 2 * written > 0
+    expected = rows_of_spark(R.avg_rating_by_location(S.ratings(spark, small_dir), users))
+    assert_same_rows(rows_of_spark(SR.current_location_ratings(spark, out)), expected)
 
 
 @pytest.mark.parametrize(("job", "name", "key"), [
