@@ -93,7 +93,8 @@ def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     order = F.struct(F.col("doc_id").isNotNull().alias("known"), F.col("doc_id").alias("id"))
-    rest = F.struct(*[docs[c] for c in docs.columns if c != "text"], F.col("text").isNull().alias("_null"))
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    rest = F.struct(others.alias("columns"), F.col("text").isNull().alias("is_null"))
     rows = docs.select(
         text.alias("text"),
         sha256_digest(text).alias("digest"),
@@ -105,7 +106,7 @@ def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     winners = rows.groupBy("digest", "salt", "text").agg(*best).groupBy("digest", "text").agg(*best)
     return winners.select(
         *[
-            F.when(~F.col("rest._null"), F.col("text")).alias(c) if c == "text" else F.col("rest").getField(c).alias(c)
+            F.when(~F.col("rest.is_null"), F.col("text")).alias(c) if c == "text" else F.col("rest.columns").getField(c).alias(c)
             for c in docs.columns
         ]
     )

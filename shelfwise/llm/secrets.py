@@ -3,13 +3,15 @@
 Strong findings stand alone: an assignment to a secret's name, an access key,
 a long hexadecimal string. Weak candidates, such as a bare random-looking
 token or an account name, are common in harmless text. They are reported only
-where the parts of a whole credential lie together: an identifier, a secret
-and an endpoint within ``SCOPE`` characters of each other.
+where the parts of a whole credential lie together: an identifier, a secret and an
+endpoint, of which one has both others within ``SCOPE`` characters.
 
-The parts are linked with an interval join. A part covers the text within
-``SCOPE`` characters of it, a text is divided into cells of that width, and
-parts meet on (document, cell). A cell can hold only so many parts, whatever
-the size of the document, so the join grows with the text.
+The parts are linked with an interval join. A text is divided into cells of
+``SCOPE`` characters. A part stands in every cell it touches and looks for others
+in those within ``SCOPE`` characters of it; parts meet on (document, cell). A cell
+can hold only so many parts, whatever the size of the document, so the join grows
+with the text. Distances count from the end of one part to the start of the next,
+so long parts are linked like short ones.
 
 Positions are code points, ends are exclusive. Null texts count as empty.
 Everything runs as DataFrame expressions.
@@ -96,24 +98,27 @@ def _spans(matches: DataFrame) -> DataFrame:
     )
 
 
-def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
-    """The parts that lie within ``scope`` characters of one of the others."""
-    cells = F.sequence(
-        F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope)
-    )
-    covered = others.select(
-        F.col("row").alias("other_row"),
-        (F.col("start") - scope).alias("low"),
-        (F.col("end") + scope).alias("high"),
-        F.explode(cells).alias("other_cell"),
-    )
-    here = F.floor(F.col("start") / scope)
-    meets = (
-        (F.col("row") == F.col("other_row"))
-        & (here == F.col("other_cell"))
-        & F.col("start").between(F.col("low"), F.col("high"))
-    )
-    return parts.join(covered, meets, "left_semi")
+def _apart(a: str, b: str) -> Column:
+    """The characters between two spans with start and end; below 0 if they overlap."""
+    return F.greatest(F.col(f"{b}.start") - F.col(f"{a}.end"), F.col(f"{a}.start") - F.col(f"{b}.end"))
+
+
+def _near(parts: DataFrame, scope: int) -> DataFrame:
+    """Pairs of parts of different roles with at most ``scope`` characters between them.
+
+    ``parts`` has the columns row, role and part (kind, start, end). Rows: row, role,
+    part, other_role, other.
+    """
+
+    def in_cells(spans: DataFrame, part: str, margin: int, first: str) -> DataFrame:
+        low, high = F.floor((F.col(f"{part}.start") - margin) / scope), F.floor((F.col(f"{part}.end") + margin) / scope)
+        return spans.select("*", low.alias(first), F.explode(F.sequence(low, high)).alias("cell"))
+
+    others = parts.select("row", F.col("role").alias("other_role"), F.col("part").alias("other"))
+    met = in_cells(parts, "part", scope, "low").join(in_cells(others, "other", 0, "other_low"), ["row", "cell"])
+    # Two parts may share several cells and are to meet in the first one.
+    once = F.col("cell") == F.greatest("low", "other_low")
+    return met.where(once & (F.col("role") != F.col("other_role")) & (_apart("part", "other") <= scope)).drop("cell", "low", "other_low")
 
 
 def _outside(spans: DataFrame, covering: list[str]) -> DataFrame:
@@ -133,20 +138,23 @@ def _outside(spans: DataFrame, covering: list[str]) -> DataFrame:
 
 
 def linked_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Weak identifiers and secrets whose complementary parts are close by.
+    """Weak identifiers and secrets of whole credentials.
 
-    An access key also serves as an identifier, and any strong assignment or
-    hexadecimal string as a secret. Endpoints only support a finding; they are
-    no secret and are not reported.
+    A credential is an identifier, a secret and an endpoint, of which one has both
+    others within ``scope`` characters; identifier and secret do not overlap. An
+    access key also serves as an identifier, and any strong assignment or hexadecimal
+    string as a secret. Endpoints only support a finding; they are no secret and are
+    not reported.
     """
-    strong = spans.where(F.col("kind").isin(*STRONG))
-    endpoints = spans.where("kind = 'endpoint'")
-    weak = _near(_outside(spans, [*STRONG, "endpoint"]), endpoints, scope)
-    identifiers = weak.where("kind = 'identifier'")
-    secrets = weak.where("kind = 'secret'")
-    return _near(secrets, identifiers.unionByName(strong.where("kind = 'access'")), scope).unionByName(
-        _near(identifiers, secrets.unionByName(strong.where("kind in ('assign', 'hex')")), scope)
-    )
+    usable = spans.where(F.col("kind").isin(*STRONG, "endpoint")).unionByName(_outside(spans, [*STRONG, "endpoint"]))
+    role = F.when(F.col("kind") == "access", "identifier").when(F.col("kind").isin("assign", "hex"), "secret").otherwise(F.col("kind"))
+    near = materialize(_near(usable.select("row", role.alias("role"), F.struct("kind", "start", "end").alias("part")), scope), "near-parts")
+    third = near.select("row", "role", "part", F.col("other_role").alias("third_role"), F.col("other").alias("third"))
+    whole = near.join(third, ["row", "role", "part"]).where("other_role < third_role")
+    by_role = F.map_from_arrays(F.array("role", "other_role", "third_role"), F.array("part", "other", "third"))
+    named = whole.select("row", by_role["identifier"].alias("identifier"), by_role["secret"].alias("secret"))
+    parts = named.where(_apart("identifier", "secret") >= 0).select("row", F.explode(F.array("identifier", "secret")).alias("part"))
+    return parts.select("row", "part.*").where(F.col("kind").isin(*WEAK)).distinct()
 
 
 def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -174,14 +182,11 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", scope: int = SCOPE)
     Documents without secrets stay as they are, ``n_chars`` (where present)
     follows the new text, and overlapping spans share one mask.
     """
-    found = (
-        secret_spans(docs, scope)
-        .where(F.size("spans") > 0)
-        .dropDuplicates(["doc_id", "text_key"])
-        .select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    )
-    text = docs["text"]
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_key")), "left")
+    # The documents travel in one column each, so their own columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    found = secret_spans(docs, scope).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
+    text = F.col("doc.text")
+    joined = rows.join(found, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_key")), "left")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
     def step(done: Column, span: Column) -> Column:
@@ -189,17 +194,12 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", scope: int = SCOPE)
         more = F.when(span["start"] >= done["at"], F.concat(done["text"], between, F.lit(mask))).otherwise(done["text"])
         return F.struct(more.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    masked = F.aggregate(
-        "_spans", start, step, lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    )
-    clean = F.when(F.col("_spans").isNull(), text).otherwise(masked)
-    return joined.select(
-        *[
-            clean.alias(c)
-            if c == "text"
-            else F.when(F.col("_spans").isNull(), docs[c]).otherwise(F.length(clean)).cast(docs.schema[c].dataType).alias(c)
-            if c == "n_chars"
-            else docs[c]
-            for c in docs.columns
-        ]
-    )
+    def rest(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
+
+    is_clean = F.col("spans").isNull()
+    changed = {"text": F.when(is_clean, text).otherwise(F.aggregate("spans", start, step, rest))}
+    if "n_chars" in docs.columns:
+        length = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(is_clean, F.col("doc.n_chars")).otherwise(length)
+    return joined.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
