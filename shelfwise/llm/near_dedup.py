@@ -38,7 +38,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import lists, map_texts
@@ -53,6 +53,8 @@ BANDS, ROWS = 32, 5
 SMALL_BUCKET = 32
 #: Shingles are counted in so many cells to tell rare ones from common ones.
 COUNT_CELLS = 1 << 18
+#: So many texts of a class are compared with each other first to find those that stay.
+FIRST_TEXTS = 16
 #: Texts under one common shingle are compared in shares of about so many.
 SHARE = 500
 
@@ -308,6 +310,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents belong to one class when a chain of links of at least
     ``SIMILARITY`` joins them. A null id is a class of its own.
     """
+    return _classified(docs)[0]
+
+
+def _classified(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The result of ``near_duplicates``; per document the smallest id with its words
+    (``node``); and the shingle sets of the nodes that share a bucket."""
     signed = materialize(_signed(docs), "dart-signatures")
     # Stored first, so that the join can split a text with very many copies.
     copies = materialize(signed.groupBy("words").agg(F.min("doc_id").alias("node")), "texts")
@@ -349,6 +357,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = materialize(similar_pairs(pairs, sets), "links")
     classes = connected_components(_as_links(classes).unionByName(found))
     by_node = copies.join(classes, "node", "left")
-    return by_node.select("doc_id", F.coalesce("class", "node").alias("class_id")).unionByName(
+    found = by_node.select("doc_id", F.coalesce("class", "node").alias("class_id")).unionByName(
         signed.where("doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
     )
+    return found, copies, sets
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents without those that are near copies of one that stays.
+
+    A class may be a chain whose ends are not similar. So in each class the first
+    texts are compared with each other, and those without a similar one before them
+    stay. What is similar to these goes, and the rest of the class goes through the
+    same again, with twice as many first texts each time. Documents without id stay.
+    """
+    found, copies, sets = _classified(docs)
+    texts = found.join(copies.where("doc_id = node"), "doc_id").select("node", F.col("class_id").alias("class")).distinct()
+    shared = texts.groupBy("class").count().where("count > 1").select("class")
+    rest = materialize(texts.join(shared, "class", "left_semi"), "undecided-texts")
+    gone = copies.where("doc_id != node").select("doc_id")
+    first = FIRST_TEXTS
+    while not rest.isEmpty():
+        place = F.row_number().over(Window.partitionBy("class").orderBy("node"))
+        leaders = materialize(rest.withColumn("place", place).where(F.col("place") <= first), "first-texts")
+        before = leaders.select("class", F.col("node").alias("a"), F.col("place").alias("earlier"))
+        pairs = before.join(leaders, "class").where("earlier < place").select("a", F.col("node").alias("b"))
+        followers = similar_pairs(pairs, sets).select(F.col("b").alias("node"))
+        stay = materialize(leaders.join(followers, "node", "left_anti").select("class", "node"), "kept-texts")
+        others = materialize(rest.join(stay.select("node"), "node", "left_anti"), "other-texts")
+        pairs = others.withColumnRenamed("node", "b").join(stay.withColumnRenamed("node", "a"), "class").select("a", "b")
+        near = materialize(similar_pairs(pairs, sets).select(F.col("b").alias("node")).distinct(), "near-copies")
+        gone = gone.unionByName(near.select(F.col("node").alias("doc_id")))
+        rest = materialize(others.join(near, "node", "left_anti"), "undecided-texts")
+        first *= 2
+    return docs.join(materialize(gone.distinct(), "surplus-documents"), "doc_id", "left_anti").select(docs.columns)
