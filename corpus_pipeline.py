@@ -18,8 +18,8 @@ from shelfwise.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a model fitted on the folder's labels does not find toxic."""
     model = toxicity.fit_labelled(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = toxicity.score_texts(docs, model, docs.columns, "toxicity_of_text")
-    return scored.where("toxicity_of_text < 0.5").drop("toxicity_of_text")
+    score = "toxicity" + "_" * max(map(len, docs.columns))  # longer than any name of the documents
+    return toxicity.score_texts(docs, model, docs.columns, score).where(f"{score} < 0.5").drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,9 +28,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates."""
-    surplus = near_dedup.near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near copies of others that stay."""
+    return near_dedup.drop_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
