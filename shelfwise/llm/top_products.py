@@ -39,20 +39,23 @@ def scaled_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """vec_id, the components as floor(scale * x), and the vector's length.
 
     Vectors that are null or hold null, infinite or undefined components are
-    left out, as are rows without id.
+    left out, as are rows without id. Of rows that share an id, the one with the
+    smallest vector counts.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     found = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(finite)
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return found.select("vec_id", whole.alias("vector")).withColumn("length", F.sqrt(squares))
+    each = found.select("vec_id", whole.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return each.withColumn("length", F.sqrt(squares))
 
 
 def _packed(vectors: DataFrame, width: int, rows: int) -> DataFrame:
     """Blocks of up to ``rows`` vectors of a partition, longest first, as bytes.
 
-    Columns: longest (length), ids, matrix and bounds, from the columns
-    vec_id, vector, length and bound.
+    Columns: longest (length), needed (the least length with which a vector can reach
+    the bound of any row), ids, matrix and bounds, from the columns vec_id, vector,
+    length and bound.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,13 +72,14 @@ def _packed(vectors: DataFrame, width: int, rows: int) -> DataFrame:
             matrix = np.zeros((len(block), width))
             matrix[inside] = column.flatten().to_numpy()
             made = [block["vec_id"].to_numpy(), matrix, block["bound"].to_numpy()]
+            needed = max(0.0, (made[2] / np.maximum(block["length"].to_numpy(), 1)).min() * (1 - 1e-9))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block["length"][0].as_py()]), *[pa.array([x.tobytes()], pa.binary()) for x in made]],
-                ["longest", "ids", "matrix", "bounds"],
+                [pa.array([x]) for x in (block["length"][0].as_py(), needed)] + [pa.array([x.tobytes()], pa.binary()) for x in made],
+                ["longest", "needed", "ids", "matrix", "bounds"],
             )
 
     columns = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", "length", "bound")
-    return columns.mapInArrow(run, "longest double, ids binary, matrix binary, bounds binary")
+    return columns.mapInArrow(run, "longest double, needed double, ids binary, matrix binary, bounds binary")
 
 
 def search_bucket(
@@ -167,8 +171,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> Da
     buckets = _packed(by_length, width, BUCKET).withColumn("at", F.monotonically_increasing_id())
     buckets = materialize(buckets, "vector-buckets")
     order = Window.orderBy(F.desc("longest"), "at")
-    numbers = materialize(buckets.select("at", F.row_number().over(order).alias("bucket")), "bucket-numbers")
-    buckets = buckets.join(numbers, "at")
+    numbers = materialize(buckets.select("at", "longest", F.row_number().over(order).alias("bucket")), "bucket-numbers")
+    buckets = buckets.drop("longest", "needed").join(numbers, "at")
 
     def for_buckets(first: int, last: int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("bucket")
@@ -182,7 +186,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> Da
     last = numbers.count()
     found = first
     if last > 1:
-        blocks = _packed(bounded, width, QUERIES).select("*", for_buckets(2, last))
+        # Buckets too short for a block are ruled out before any vectors meet.
+        blocks = _packed(bounded, width, QUERIES).drop("longest").select("*", for_buckets(2, last))
+        blocks = blocks.join(numbers.select("bucket", "longest"), "bucket").where("longest >= needed")
         found = found.unionByName(_search(blocks, buckets, width, best))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
