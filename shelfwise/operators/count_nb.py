@@ -19,11 +19,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import corpus as C
 from shelfwise.operators import scoring
+from shelfwise.operators.skew import salted_join
 from shelfwise.session import list_names, materialize, write_marker
 
 
@@ -185,6 +186,28 @@ def predictions(train: DataFrame, test: DataFrame, profile: Profile) -> DataFram
     return scoring.predict(scores(train, test, profile))
 
 
+def explanations(train: DataFrame, test: DataFrame, k: int = 5) -> DataFrame:
+    """The k words that push each review most towards its predicted class.
+
+    The rival is the best class apart from the prediction. A word pushes by its
+    count times the difference of its log probabilities in the two classes, rounded
+    to 9 decimals; ties go to the smaller term. Uses the ``standard`` profile.
+    """
+    weights, classes, frequent = fit(train, STANDARD)
+    scored = score_with_tables(test, weights, classes, STANDARD, frequent)
+    order = F.struct((-F.col("score")).alias("order"), "label_class")
+    best = scored.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_list(order)), 1, 2).alias("best")).filter("size(best) = 2")
+    chosen = best.select("doc_id", F.expr("best[0].label_class").alias("prediction"), F.expr("best[1].label_class").alias("rival"))
+    by_class = weights.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label_class", "w"))).alias("by_class"))
+    _, bags = scoring_inputs(test, STANDARD)
+    known = salted_join(bags, by_class, "term", ["doc_id"], frequent).join(chosen, "doc_id")
+    push = F.col("tf") * (F.col("by_class")[F.col("prediction")] - F.col("by_class")[F.col("rival")])
+    pushing = known.withColumn("contribution", F.round(push, 9)).filter("contribution > 0")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("contribution"), "term"))
+    return pushing.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        "doc_id", "rank", "prediction", "term", "tf", "contribution")
+
+
 # ---------------------------------------------------------------- stored model
 
 MODEL_TERMS = "terms"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx as A
 from shelfwise.operators import ratings as R
-from shelfwise.operators import recommend, reconcile, report
+from shelfwise.operators import authors, recommend, reconcile, report
 from shelfwise.sources import tables as S
 
 
@@ -45,6 +45,16 @@ def location_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.location_country_summary(S.ratings(spark, data_dir), S.users(spark, data_dir))
 
 
+def author_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books and ratings per author, with all spellings of the name brought together."""
+    return authors.author_reconciliation(S.ratings(spark, data_dir), S.books(spark, data_dir))
+
+
+def author_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered readers of each author, their median age and main location."""
+    return authors.author_audience(S.ratings(spark, data_dir), S.books(spark, data_dir), S.users(spark, data_dir))
+
+
 def recommend_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every user with ratings, the k unread books that a factor model ranks highest."""
     return recommend.recommend_books(S.ratings(spark, data_dir), S.books(spark, data_dir), k)
@@ -327,3 +337,14 @@ SELECT r.isbn, r.n AS n_ratings,
 FROM (SELECT * FROM c WHERE side = 'r') r
 LEFT JOIN (SELECT * FROM c WHERE side = 'b') b ON b.isbn = r.isbn OR b.core = r.core
 GROUP BY r.isbn, r.n"""
+
+AUTHOR_AUDIENCE_SQL = """
+WITH p AS (SELECT DISTINCT b.book_author, r.user_id, u.location, u.age
+           FROM ratings r JOIN books b ON r.isbn = b.isbn JOIN users u ON r.user_id = u.user_id),
+     l AS (SELECT book_author, location, count(*) AS n,
+                  row_number() OVER (PARTITION BY book_author ORDER BY count(*) DESC, location) AS place
+           FROM p GROUP BY book_author, location)
+SELECT p.book_author, count(*) AS n_readers, count(p.age) AS n_with_age, median(p.age)::DOUBLE AS median_age,
+       l.location AS top_location, l.n AS n_top_location
+FROM p JOIN l ON p.book_author = l.book_author AND l.place = 1
+GROUP BY p.book_author, l.location, l.n"""

@@ -238,6 +238,17 @@ def tfidf_nb_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.accuracy(TF.TfidfModel(train).predictions(train), count_name="n_docs")
 
 
+def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count and the TF-IDF classifier on the same test reviews."""
+    train, test = _splits(spark, data_dir)
+    return E.paired_comparison(NB.predictions(train, test, NB.STANDARD), TF.TfidfModel(train).predictions(test), "count", "tfidf")
+
+
+def review_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words that pushed each test review most towards its predicted class."""
+    return NB.explanations(*_splits(spark, data_dir))
+
+
 def logistic_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on the TF-IDF features: objective, and accuracy on test reviews."""
     return logistic.train_eval(*_splits(spark, data_dir))
