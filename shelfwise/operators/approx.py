@@ -7,6 +7,8 @@ independent Bernoulli draws for sampling. None of them drops or caps rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from shelfwise.operators.ratings import rating_histogram_by_location
 RATERS_LG_K = 12
 TERMS_LG_K = 14
 
+# Books that the sketch for the most frequent ones keeps count of.
+TRACKED = 10_000
+
 
 def approx_distinct(col: str, lg_k: int):
     """Estimated number of distinct values of ``col`` in a group (mergeable sketch)."""
@@ -67,15 +72,16 @@ def rating_quantiles_by_location(ratings: DataFrame, users: DataFrame,
 
 
 def heavy_hitter_books(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Books holding at least ``min_share`` of all ratings, with their counts.
+    """Books holding at least ``min_share`` of all ratings, with approximate counts.
 
-    Counts come from a partially aggregated group-by (exact, so well inside
-    any error allowance); the total is a one-row scalar subquery, so the
-    threshold is applied without collecting anything to the driver.
+    One pass with a sketch of the most frequent items, which keeps ``TRACKED`` of
+    them however many books there are. An estimate is never too low, and too high
+    by at most 3.5 / TRACKED of all ratings.
     """
-    total = ratings.select(F.count(F.lit(1))).scalar()
-    counts = ratings.groupBy("isbn").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.filter(F.col("est_count") >= total * F.lit(min_share))
+    most = math.ceil(2 / min_share)
+    found = ratings.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(isbn, {most}, {TRACKED})").alias("top"))
+    each = found.select("total", F.inline("top").alias("isbn", "est_count"))
+    return each.filter(F.col("est_count") >= F.col("total") * F.lit(min_share)).select("isbn", "est_count")
 
 
 def sample_ratings_by_rating(ratings: DataFrame, implicit_fraction: float = 0.01,

@@ -246,21 +246,26 @@ def location_activity(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def orphan_ratings_summary(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
-    """Ratings whose user or book is missing from the dumps, in one row."""
+    """Ratings whose user or book is missing from the dumps, in one row.
+
+    Ratings of the same pair are counted before the joins, and hot users and books
+    are salted."""
     user_keys = users.select("user_id").distinct().withColumn("_ku", F.lit(True))
     book_keys = books.select("isbn").distinct().withColumn("_kb", F.lit(True))
-    flagged = (
-        ratings.select("user_id", "isbn")
-        .join(user_keys, "user_id", "left")
-        .join(book_keys, "isbn", "left")
-    )
+    pairs = ratings.groupBy("user_id", "isbn").agg(F.count(F.lit(1)).alias("n"))
+    flagged = salted_join(pairs, user_keys, "user_id", ["isbn"], how="left")
+    flagged = salted_join(flagged, book_keys, "isbn", ["user_id"], how="left")
     unknown_user = F.col("_ku").isNull()
     unknown_isbn = F.col("_kb").isNull()
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
     return flagged.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_if(unknown_user).alias("n_unknown_user"),
-        F.count_if(unknown_isbn).alias("n_unknown_isbn"),
-        F.count_if(unknown_user & unknown_isbn).alias("n_unknown_both"),
+        total(F.lit(True)).alias("n_ratings"),
+        total(unknown_user).alias("n_unknown_user"),
+        total(unknown_isbn).alias("n_unknown_isbn"),
+        total(unknown_user & unknown_isbn).alias("n_unknown_both"),
     )
 
 

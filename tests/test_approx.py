@@ -94,3 +94,13 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, small_dir):
         found.append(sorted(map(tuple, A.sample_ratings_by_rating(S.ratings(spark, small_dir), seed=7).collect())))
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found[0] == found[1] and found[0]
+
+
+def test_heavy_hitters_of_many_books_and_of_none(spark):
+    # made up: 200,000 books read once, and two read by far more readers
+    ratings = spark.range(300_000).select(
+        F.expr("CASE WHEN id < 200000 THEN 'b' || id WHEN id < 290000 THEN 'most' ELSE 'many' END").alias("isbn"))
+    found = {r.isbn: r.est_count for r in A.heavy_hitter_books(ratings).collect()}
+    assert set(found) == {"most", "many"}
+    assert 90_000 <= found["most"] <= 90_300 and 10_000 <= found["many"] <= 10_300
+    assert not A.heavy_hitter_books(ratings.limit(0)).collect()
