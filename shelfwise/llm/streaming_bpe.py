@@ -32,6 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise.llm.batches import map_texts
 from shelfwise.llm.packing import SPLIT
+from shelfwise.llm.token_counts import byte_letters
 
 #: Characters of a text taken at once.
 PIECE = 1 << 16
@@ -43,16 +44,6 @@ _SPACES = _RUNS[2]
 _split = regex.compile(SPLIT).findall
 
 
-def byte_letters() -> dict[str, int]:
-    """The bytes by the letters that stand for them in byte-level vocabularies.
-
-    Printable bytes stand for themselves, the others take the letters from 256 on.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     """How many bytes before the end of a string its tokens may still change.
 
@@ -83,12 +74,13 @@ class Vocabulary(dict):
         super().__init__()
         content = json.loads(file)
         letters, ids = byte_letters(), content["model"]["vocab"]
+        byte_of = {letter: b for b, letter in enumerate(letters)}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
 
         def as_bytes(token: str) -> bytes:
-            return bytes(letters[c] for c in token)
+            return bytes(map(byte_of.__getitem__, token))
 
-        self.single = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda known: known[1])]
+        self.single = [ids[letter] for letter in letters]
         self.merged = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.lookahead = sufficient_lookahead([(as_bytes(a), as_bytes(b)) for a, b in pairs])
         self.added = {token["content"]: token["id"] for token in content["added_tokens"]}
