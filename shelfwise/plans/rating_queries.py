@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx as A
 from shelfwise.operators import ratings as R
-from shelfwise.operators import authors, recommend, reconcile, report
+from shelfwise.operators import authors, recommend, reconcile, report, shared_readers
 from shelfwise.sources import tables as S
 
 
@@ -60,6 +60,16 @@ def recommend_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return recommend.recommend_books(S.ratings(spark, data_dir), S.books(spark, data_dir), k)
 
 
+def similar_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every rated book, the k books that share the largest part of its readers."""
+    return shared_readers.similar_books(shared_readers.reader_pairs(S.ratings(spark, data_dir)), k)
+
+
+def recommendation_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings found by recommendations from shared readers, and by popularity."""
+    return shared_readers.recommendation_eval(S.ratings(spark, data_dir))
+
+
 def isbn_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per isbn in ratings, the known book it means, damaged spellings included."""
     return reconcile.isbn_reconciliation(S.ratings(spark, data_dir), S.books(spark, data_dir))
@@ -348,3 +358,46 @@ SELECT p.book_author, count(*) AS n_readers, count(p.age) AS n_with_age, median(
        l.location AS top_location, l.n AS n_top_location
 FROM p JOIN l ON p.book_author = l.book_author AND l.place = 1
 GROUP BY p.book_author, l.location, l.n"""
+
+# Common table expressions that end in `alike`, the result of similar_books for a table of pairs.
+_SIMILAR_BOOKS_OF = """
+  sizes AS (SELECT isbn, count(*) AS readers FROM {pairs} GROUP BY isbn HAVING count(*) >= 3),
+  kept AS (SELECT user_id, isbn, readers FROM {pairs} JOIN sizes USING (isbn)),
+  links AS (
+    SELECT a.isbn, b.isbn AS similar_isbn, count(*) AS n_common,
+           count(*) / (any_value(a.readers) + any_value(b.readers) - count(*)) AS similarity
+    FROM kept a JOIN kept b ON a.user_id = b.user_id AND a.isbn <> b.isbn
+    GROUP BY a.isbn, b.isbn HAVING count(*) >= 3),
+  alike AS (
+    SELECT isbn, CAST(row_number() OVER (
+             PARTITION BY isbn ORDER BY similarity DESC, n_common DESC, similar_isbn) AS INTEGER) AS rank,
+           similar_isbn, n_common, similarity
+    FROM links QUALIFY rank <= 10)"""
+
+SIMILAR_BOOKS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT user_id, isbn FROM ratings), {_SIMILAR_BOOKS_OF.format(pairs="pairs")}
+SELECT * FROM alike
+"""
+
+RECOMMENDATION_EVAL_SQL = f"""
+WITH pairs AS (
+    SELECT DISTINCT user_id, isbn,
+           CAST('0x' || md5(user_id || '|' || isbn)[1:8] AS BIGINT) % 5 = 0 AS held FROM ratings),
+  train AS (SELECT user_id, isbn FROM pairs WHERE NOT held), {_SIMILAR_BOOKS_OF.format(pairs="train")},
+  evaluated AS (SELECT user_id FROM pairs GROUP BY user_id HAVING bool_or(held) AND NOT bool_and(held)),
+  held_out AS (SELECT user_id, isbn FROM pairs SEMI JOIN evaluated USING (user_id) WHERE held),
+  scores AS (
+    SELECT 'similar' AS method, user_id, similar_isbn AS isbn, round(sum(similarity), 9) AS score
+    FROM train JOIN alike USING (isbn) GROUP BY user_id, similar_isbn
+    UNION ALL
+    SELECT 'popular', user_id, isbn, n
+    FROM evaluated CROSS JOIN (
+      SELECT isbn, count(*) AS n FROM train GROUP BY isbn ORDER BY n DESC, isbn LIMIT 2000)),
+  lists AS (
+    SELECT method, user_id, isbn FROM scores ANTI JOIN train USING (user_id, isbn)
+    QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY score DESC, isbn) <= 10),
+  hits AS (SELECT method, count(*) AS n FROM lists SEMI JOIN held_out USING (user_id, isbn) GROUP BY method),
+  totals AS (SELECT (SELECT count(*) FROM evaluated) AS n_users, (SELECT count(*) FROM held_out) AS n_held_out)
+SELECT method, n_users, n_held_out, coalesce(n, 0) AS n_hits, coalesce(n, 0) / nullif(n_held_out, 0) AS recall
+FROM (VALUES ('similar'), ('popular')) AS methods(method) CROSS JOIN totals LEFT JOIN hits USING (method)
+"""
