@@ -62,3 +62,11 @@ def test_nothing_rated_gives_no_recommendations(spark, small_dir):
     shelf = none.withColumnRenamed("user_id", "isbn")
     read = none.select("user_id", F.lit("").alias("isbn"))
     assert not recommend.best_unread(none, shelf, read, 10).collect()
+
+
+def test_a_group_in_which_nobody_asks_for_books_finds_none(spark):
+    read = spark.createDataFrame([(0, "u", None, None, "a")], "block int, user_id string, factors array<double>, bound double, isbn string")
+    books = spark.createDataFrame([(0, "a", [1.0])], "block int, isbn string, factors array<double>")
+    found = read.groupBy("block").cogroup(books.groupBy("block")).applyInPandas(
+        recommend._best_of_group(10), "user_id string, isbn string, score double")
+    assert not found.collect()
