@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import ratings as R
 from shelfwise.operators.skew import salted_join
+from shelfwise.session import materialize
 
 
 def author_form(author: Column) -> Column:
@@ -42,12 +43,14 @@ def author_reconciliation(ratings: DataFrame, books: DataFrame) -> DataFrame:
 def author_audience(ratings: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
     """Per author with registered readers: their number, median age and most frequent location.
 
-    A reader counts once per author, whatever the number of ratings.
+    A reader counts once per author, whatever the number of ratings. Readers are
+    stored where several steps go on from them, so that no join runs twice.
     """
     written = books.select("isbn", "book_author").distinct()
-    pairs = ratings.select("user_id", "isbn").distinct()
-    readers = salted_join(pairs, written, "isbn", ["user_id"]).select("book_author", "user_id").distinct()
+    readers = salted_join(ratings.select("user_id", "isbn"), written, "isbn", ["user_id"])
+    readers = materialize(readers.select("book_author", "user_id").distinct(), "author_readers")
     known = salted_join(readers, R.distinct_users(users.select("user_id", "location", "age")), "user_id", ["book_author"])
+    known = materialize(known.select("book_author", "location", "age"), "known_readers")
     by_location = known.groupBy("book_author", "location").agg(F.count(F.lit(1)).alias("n"))
     top = by_location.groupBy("book_author").agg(F.min(F.struct((-F.col("n")).alias("order"), "location")).alias("top"))
     ages = known.groupBy("book_author").agg(
