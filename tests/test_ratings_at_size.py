@@ -22,3 +22,15 @@ def test_author_audience_joins_ratings_only_once(stored):
     found = authors.author_audience(rated, books, users)
     assert not set(found.inputFiles()) & set(rated.inputFiles())
     assert [tuple(r) for r in found.collect()] == [("A. Writer", 2, 2, 35.0, "here", 1)]
+
+
+def _spread_before_counting(df) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.index("Aggregate") < plan.index("RepartitionByExpression")
+
+
+def test_author_summary_spreads_ratings_before_it_counts_books(stored):
+    rated, _, books = stored
+    found = ratings.author_rating_summary(rated, books)
+    assert _spread_before_counting(found)
+    assert [tuple(r) for r in found.collect()] == [("A. Writer", 10, 9, 4.5, 5.0)]
