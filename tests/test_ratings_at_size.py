@@ -34,3 +34,9 @@ def test_author_summary_spreads_ratings_before_it_counts_books(stored):
     found = ratings.author_rating_summary(rated, books)
     assert _spread_before_counting(found)
     assert [tuple(r) for r in found.collect()] == [("A. Writer", 10, 9, 4.5, 5.0)]
+
+
+def test_report_spreads_ratings_before_it_counts_keys(stored):
+    found = report.rating_aggregates(stored[0])
+    assert _spread_before_counting(found)
+    assert found.groupBy("grain").sum("n").count() == 3
