@@ -24,6 +24,13 @@ def test_author_audience_joins_ratings_only_once(stored):
     assert [tuple(r) for r in found.collect()] == [("A. Writer", 2, 2, 35.0, "here", 1)]
 
 
+def test_orphan_counts_group_ratings_only_once(stored):
+    rated, users, books = stored
+    found = ratings.orphan_ratings_summary(rated, users, books)
+    assert not set(found.inputFiles()) & set(rated.inputFiles())
+    assert [tuple(r) for r in found.collect()] == [(4000, 1999, 3990, 1995)]
+
+
 def _spread_before_counting(df) -> bool:
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     return plan.index("Aggregate") < plan.index("RepartitionByExpression")
